@@ -100,3 +100,29 @@ def delay_streak_days(spark: SparkSession, folder: str) -> DataFrame:
 def max_delay_streak(spark: SparkSession, folder: str) -> DataFrame:
     """Longest run of consecutive delayed days per carrier and year."""
     return S.max_delay_streak(delayed_days(spark, folder))
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the thirteen reports to file-backed serving indexes; rows written per index."""
+    from flightdeck import jobs
+    from flightdeck.session import ensure_checkpoint_dir, new_run_folder
+    from flightdeck.sources.serving import ServingSink
+
+    ensure_checkpoint_dir(spark)
+    sink = ServingSink("files", new_run_folder(spark, "serving"))
+    return jobs.publish(spark, _history(spark, folder), sink)
+
+
+def nightly_refresh_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered files into a stored copy of the history, then republish the reports."""
+    from flightdeck import jobs
+    from flightdeck.operators.cleaning import load_history
+    from flightdeck.session import ensure_checkpoint_dir, new_run_folder
+    from flightdeck.sources.serving import ServingSink
+
+    ensure_checkpoint_dir(spark)
+    out = new_run_folder(spark, "nightly")
+    table = out + "/flights"
+    load_history(_history(spark, folder), table)
+    return jobs.nightly(spark, read_table(spark, folder, "raw_csv_lines"), table,
+                        out + "/rejects", ServingSink("files", out + "/serving"))
