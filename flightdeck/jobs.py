@@ -16,7 +16,7 @@ from flightdeck.operators import classifier as CL
 from flightdeck.operators import cleaning as C
 from flightdeck.operators import reports as R
 from flightdeck.operators import streaks as S
-from flightdeck.session import ensure_checkpoint_dir
+from flightdeck.session import ensure_checkpoint_dir, materialize
 from flightdeck.sources.serving import ServingSink
 from flightdeck.sources.tables import read_flights
 
@@ -41,11 +41,11 @@ PUBLISHED_REPORTS = [
 def build_reports(spark: SparkSession, flights: DataFrame) -> list[tuple[str, DataFrame, str | None]]:
     """All thirteen reports from one scan of ``flights``.
 
-    The per-day aggregate is checkpointed once into the shared folder; every
-    report then rolls up from it (at most one row per carrier and day).
+    The per-day aggregate is written once to the shared folder; every report
+    then rolls up from it (at most one row per carrier and day).
     """
     ensure_checkpoint_dir(spark)
-    daily = R.daily_cube(flights).checkpoint(eager=True)
+    daily = materialize(R.daily_cube(flights), spark, "daily-cube")
     out = []
     for index, kind, grain, id_col in PUBLISHED_REPORTS:
         if kind == "streak":

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import features as FT
 from flightdeck.operators import sampling as SM
+from flightdeck.session import materialize, new_run_folder
 
 # Hyperparameters of both classifiers.
 MAX_ITER = 10
@@ -32,9 +33,18 @@ def linear_svc(label: str) -> LinearSVC:
                      fitIntercept=True)
 
 
-def fit_classifier(train: DataFrame, label: str) -> PipelineModel:
-    """Fit the feature stages and the classifier on training rows."""
-    return Pipeline(stages=FT.feature_stages() + [linear_svc(label)]).fit(train)
+def fit_classifier(train: DataFrame, label: str, path: str | None = None) -> PipelineModel:
+    """Fit the feature stages and the classifier on training rows, save and reload them.
+
+    The pipeline is saved to ``path`` (or a fresh folder below the shared
+    folder) and the saved copy is returned.  A freshly fitted classifier keeps
+    its training summary, which refers to the session; the saved copy has none,
+    so scoring never has to ship the session to executors.
+    """
+    fitted = Pipeline(stages=FT.feature_stages() + [linear_svc(label)]).fit(train)
+    path = path or new_run_folder(train.sparkSession, f"model-{label}")
+    save_model(fitted, path)
+    return PipelineModel.load(path)
 
 
 def training_guard(rows: DataFrame, label: str) -> DataFrame:
@@ -154,11 +164,12 @@ def train_label(flights: DataFrame, label: str, model_path: str | None = None,
                 fraction: float | None = None) -> TrainingRun:
     """Sample, split, guard, fit, evaluate and save one classifier.
 
-    The split sample is checkpointed into the shared folder: fitting reads it
-    several times and must not rescan the history each time, and a checkpoint
+    The split sample is written to the shared folder: fitting reads it several
+    times and must not rescan the history each time, and the written table
     survives lost executors.
     """
-    split = labelled_split(flights, label, fraction).checkpoint(eager=True)
+    split = materialize(labelled_split(flights, label, fraction), flights.sparkSession,
+                        f"split-{label}")
     sides = split.agg(F.count_if(F.col("side") == "train").alias("train"),
                       F.count_if(F.col("side") == "test").alias("test")).first()
     train = split.where(F.col("side") == "train").drop("side")
@@ -167,9 +178,7 @@ def train_label(flights: DataFrame, label: str, model_path: str | None = None,
                       int(sides["test"]), None, split)
     if not run.trained:
         return run
-    run.model = fit_classifier(train, label)
-    if model_path:
-        save_model(run.model, model_path)
+    run.model = fit_classifier(train, label, model_path)
     scored = score(run.model, run.test_side())
     metrics = metrics_from_confusion(confusion_counts(scored, label)).first()
     run.accuracy, run.f1 = metrics["accuracy"], metrics["f1"]

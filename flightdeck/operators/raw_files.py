@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions import text as TX
 from flightdeck.functions.values import is_bad_number, parse_strict_date
 from flightdeck.operators.joins import join_checked
+from flightdeck.session import materialize
 from flightdeck.schema import FLAG_FIELDS, FLOAT_FIELDS, USED_RAW_FIELDS
 
 
@@ -129,13 +130,14 @@ def scan_raw_rows(annotated: DataFrame) -> DataFrame:
 class RawFiles:
     """The header summary and annotated lines of one set of delivered files.
 
-    The header summary is checkpointed once (it is tiny) so that its row count,
-    which decides whether it is broadcast, and the joins reuse one computation.
+    The header summary is written once to the shared folder (it is tiny) so that
+    its row count, which decides whether it is broadcast, and the joins reuse one
+    computation.
     """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        self.headers = file_headers(lines).checkpoint(eager=True)
+        self.headers = materialize(file_headers(lines), lines.sparkSession, "file-headers")
         self.header_rows = self.headers.count()
         self.annotated = annotate_lines(lines, self.headers, self.header_rows)
 

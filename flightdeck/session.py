@@ -83,3 +83,14 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def materialize(df, spark: SparkSession, name: str):
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint: later jobs read the written files
+    instead of recomputing the plan, and the files survive lost executors.
+    """
+    path = new_run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
