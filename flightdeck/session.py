@@ -94,3 +94,13 @@ def materialize(df, spark: SparkSession, name: str):
     path = new_run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Extra sizing for runs over many terabytes: plenty of shuffle partitions that
+# adaptive execution coalesces to ~256 MB each, and large input splits.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
