@@ -124,3 +124,22 @@ def monthly_stats(enriched: DataFrame, zero_fill: bool = False) -> DataFrame:
         F.sum(measure("diverted", 0)).cast("long").alias("total_diverted"),
         F.sum(measure("distance", 0.0).cast("double")).alias("total_distance"),
     )
+
+
+def late_messages_by_month(messages: DataFrame) -> DataFrame:
+    """Per carrier and flight month: messages, and those appended after the month had ended.
+
+    Late messages still update their month in the running statistics; this
+    report shows how much of each month arrived after it closed.  Appended
+    dates are read in the session time zone.
+    """
+    accepted = messages.where(message_status(messages).isNull())
+    parsed = accepted.select("timestamp", F.from_json(_text(), EVENT_JSON_SCHEMA).alias("e"))
+    enriched = enrich_events(parsed.select(
+        "timestamp", F.col("e")["OP_CARRIER"].alias("op_carrier"),
+        F.col("e")["FL_DATE"].alias("fl_date"), F.col("e")["ARR_DELAY"].alias("arr_delay")))
+    month_end = F.last_day(F.col("fl_date_ts"))
+    late = F.to_date(F.col("timestamp")) > month_end
+    return (enriched.where(F.col("fl_date_ts").isNotNull())
+            .groupBy("op_carrier", "year", "month")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages")))

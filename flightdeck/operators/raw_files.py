@@ -149,3 +149,28 @@ class RawFiles:
 
     def raw_rows(self) -> DataFrame:
         return scan_raw_rows(self.annotated)
+
+
+def delivery_reconciliation(raw: "RawFiles") -> DataFrame:
+    """Per delivered file: lines read, lines dropped (shape or date), lines with a bad number, rows kept.
+
+    A refused file reads no lines.  ``rows_kept`` counts typed rows before the
+    table-wide removal of copies, so the counts of one file add up:
+    ``lines_read = lines_dropped + rows_kept``.
+    """
+    usable = raw.annotated.where(F.col("accepted") & ~F.col("blank"))
+    per_file = usable.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("bad_fields") | F.col("bad_date")).alias("lines_dropped"),
+        F.count_if(F.coalesce(F.col("bad_number"), F.lit(False))).alias("lines_bad_number"),
+    )
+    files = raw.file_checks().select("file_name", "accepted")
+    out = files.join(per_file, "file_name", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "file_name", "accepted",
+        F.coalesce("lines_read", zero).alias("lines_read"),
+        F.coalesce("lines_dropped", zero).alias("lines_dropped"),
+        F.coalesce("lines_bad_number", zero).alias("lines_bad_number"),
+        (F.coalesce("lines_read", zero) - F.coalesce("lines_dropped", zero)).alias("rows_kept"),
+    )

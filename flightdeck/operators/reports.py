@@ -157,3 +157,25 @@ SELECT op_carrier, year, month, dayofweek,
        sum(CAST(distance AS DOUBLE)) AS distance_sum, count(distance) AS distance_n
 FROM flight_history GROUP BY op_carrier, year, month, dayofweek
 """
+
+
+def route_delay_by_carrier(flights: DataFrame) -> DataFrame:
+    """Flights, mean delays and cancellation share per carrier and route (origin, destination).
+
+    One hub is the origin of a large share of legs; map-side partial
+    aggregation keeps that from landing on one task.
+    """
+    return flights.groupBy("op_carrier", "origin", "dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("dep_delay").alias("avg_dep_delay"),
+        F.avg("arr_delay").alias("avg_arr_delay"),
+        percentage(F.count_if(F.col("cancelled") == 1), F.count(F.lit(1))).alias("canc_perc"),
+    )
+
+
+ROUTE_DELAY_BY_CARRIER_SQL = """
+SELECT op_carrier, origin, dest, count(*) AS flights,
+       avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay,
+       count(*) FILTER (WHERE cancelled = 1) / count(*) * 100.0 AS canc_perc
+FROM flight_history GROUP BY op_carrier, origin, dest
+"""

@@ -57,3 +57,9 @@ def refresh_flight_months(spark: SparkSession, folder: str) -> DataFrame:
     C.load_history(read_table(spark, folder, "flight_history"), table)
     C.refresh_months(spark, read_table(spark, folder, "raw_csv_lines"), table, out + "/rejects")
     return read_flights(spark, table)
+
+
+def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: lines read, dropped, flagged and kept."""
+    from flightdeck.operators.raw_files import delivery_reconciliation as reconcile
+    return reconcile(_raw(spark, folder))

@@ -140,3 +140,8 @@ def encode_flight_messages(spark: SparkSession, folder: str) -> DataFrame:
 def encode_flight_messages_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered rows as keyed JSON messages with missing numbers written as zero."""
     return _encode(spark, folder, zero_fill=True)
+
+
+def late_messages_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and flight month: messages and those appended after the month ended."""
+    return M.late_messages_by_month(read_table(spark, folder, "flight_messages"))

@@ -126,3 +126,8 @@ def nightly_refresh_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     load_history(_history(spark, folder), table)
     return jobs.nightly(spark, read_table(spark, folder, "raw_csv_lines"), table,
                         out + "/rejects", ServingSink("files", out + "/serving"))
+
+
+def route_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, mean delays and cancellation share per carrier and route."""
+    return R.route_delay_by_carrier(_history(spark, folder))

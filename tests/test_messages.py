@@ -110,3 +110,29 @@ def test_fallback_scores_nothing_and_keeps_rows(spark, sf001):
     assert out.count() == M.decode_messages(msgs).count()
     assert out.where(F.col("predicted_is_delay").isNotNull()).count() == 0
     assert dict(out.dtypes)["predicted_is_delay"] == "int"
+
+
+def test_late_messages_follow_append_dates(spark, sf01):
+    import datetime as dt
+
+    msgs = read_table(spark, sf01, "flight_messages")
+    want = {}
+    for r in msgs.collect():
+        reason, values = brute.decode(r["value"])
+        if reason is not None or values[0] is None:
+            continue
+        import re
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", values[0])
+        if not m:
+            continue
+        try:
+            d = dt.date(int(m[1]), int(m[2]), int(m[3]))
+        except ValueError:
+            continue
+        nxt = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+        key = (values[1], d.year, d.month)
+        n, late = want.get(key, (0, 0))
+        want[key] = (n + 1, late + (r["timestamp"].date() >= nxt))
+    got = {(r["op_carrier"], r["year"], r["month"]): (r["messages"], r["late_messages"])
+           for r in M.late_messages_by_month(msgs).collect()}
+    assert got == want

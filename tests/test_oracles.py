@@ -36,6 +36,7 @@ CASES = [
     (clean_plans.dedup_flights, cleaning.DEDUP_FLIGHTS_SQL),
     (models.confusion_counts, classifier.CONFUSION_COUNTS_SQL),
     (models.classifier_metrics, classifier.CLASSIFIER_METRICS_SQL),
+    (report_plans.route_delay_by_carrier, reports.ROUTE_DELAY_BY_CARRIER_SQL),
 ]
 
 

@@ -103,3 +103,18 @@ def test_refresh_replaces_only_touched_months(spark, tmp_path, sf01):
     C.refresh_months(spark, lines, table, str(tmp_path / "rejects"))
     assert rows_of(read_flights(spark, table)) == before
     assert months.count() > 0 and kept.where(F.col("year") == 2022).count() > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_delivery_reconciliation_adds_up(parsed, scale):
+    from flightdeck.operators.raw_files import delivery_reconciliation
+    raw, (checks, rejects, raw_rows) = parsed[scale]
+    got = {r["file_name"]: r for r in delivery_reconciliation(raw).collect()}
+    assert set(got) == {c[0] for c in checks}
+    for f, accepted, _, data_lines, _ in checks:
+        r = got[f]
+        assert r["lines_read"] == (data_lines if accepted else 0)
+        dropped = sum(1 for x in rejects if x[0] == f and (x[3] or x[4]))
+        assert r["lines_dropped"] == dropped
+        assert r["rows_kept"] == r["lines_read"] - dropped
+        assert r["lines_bad_number"] == sum(1 for x in rejects if x[0] == f and x[5])
