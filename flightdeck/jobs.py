@@ -56,14 +56,25 @@ def build_reports(spark: SparkSession, flights: DataFrame) -> list[tuple[str, Da
     return out
 
 
-def publish(spark: SparkSession, flights: DataFrame, sink: ServingSink) -> DataFrame:
-    """Write each report to its index, replacing its content; return (report, rows) per sink."""
-    counts = []
-    for index, report, id_col in build_reports(spark, flights):
-        from pyspark.sql import Observation
+def publish(spark: SparkSession, flights: DataFrame, sink: ServingSink,
+            parallel_writes: int = 4) -> DataFrame:
+    """Write each report to its index, replacing its content; return (report, rows) per sink.
+
+    The reports are small roll-ups of one written aggregate, so their writes run
+    as concurrent Spark jobs; a failed write fails the whole publish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import Observation
+
+    def write(item):
+        index, report, id_col = item
         seen = Observation(index)
         sink.write(report.observe(seen, F.count(F.lit(1)).alias("rows")), index, id_col)
-        counts.append(("flight_batch_analysis_" + index, int(seen.get["rows"])))
+        return "flight_batch_analysis_" + index, int(seen.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        counts = list(pool.map(write, build_reports(spark, flights)))
     return spark.createDataFrame(counts, "report string, rows long")
 
 
@@ -86,10 +97,19 @@ def nightly(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path
     return publish(spark, read_flights(spark, table_path), sink)
 
 
+def train_labels(flights: DataFrame, model_path) -> list:
+    """Train both classifiers as concurrent Spark jobs; ``model_path(label)`` names each model."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    labels = ("is_delay", "cancelled")
+    with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+        return list(pool.map(lambda label: CL.train_label(flights, label, model_path(label)), labels))
+
+
 def train(spark: SparkSession, flights: DataFrame, model_root: str) -> DataFrame:
     """Train, evaluate and save both classifiers under ``model_root``; one row per label."""
     ensure_checkpoint_dir(spark)
-    runs = [CL.train_label(flights, label, f"{model_root}/{label}") for label in ("is_delay", "cancelled")]
+    runs = train_labels(flights, lambda label: f"{model_root}/{label}")
     rows = [(r.label, r.trained, r.reason, r.train_rows, r.test_rows, r.accuracy, r.f1) for r in runs]
     return spark.createDataFrame(rows, "label string, trained boolean, reason string, "
                                        "train_rows long, test_rows long, accuracy double, f1 double")

@@ -52,6 +52,13 @@ def encode_messages(raw_rows: DataFrame, zero_fill: bool = False) -> tuple[DataF
     return good, rejects
 
 
+def with_source_headers(encoded: DataFrame) -> DataFrame:
+    """Attach the source file and line number as message headers, as Kafka carries them."""
+    header = lambda k, v: F.struct(F.lit(k).alias("key"), F.encode(v.cast("string"), "UTF-8").alias("value"))
+    return encoded.withColumn("headers", F.array(header("file_name", F.col("file_name")),
+                                                 header("line_no", F.col("line_no"))))
+
+
 def _text() -> Column:
     return F.col("value").cast("string")
 

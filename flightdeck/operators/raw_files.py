@@ -127,6 +127,19 @@ def scan_raw_rows(annotated: DataFrame) -> DataFrame:
     return ok.select("file_name", "line_no", *USED_RAW_FIELDS)
 
 
+def spread_narrow(lines: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing is the costly, row-wise part of cleaning; a delivery stored as one
+    small file would otherwise parse in a single task.  Large inputs already
+    come in many partitions and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 class RawFiles:
     """The header summary and annotated lines of one set of delivered files.
 
@@ -139,7 +152,7 @@ class RawFiles:
         self.lines = lines
         self.headers = materialize(file_headers(lines), lines.sparkSession, "file-headers")
         self.header_rows = self.headers.count()
-        self.annotated = annotate_lines(lines, self.headers, self.header_rows)
+        self.annotated = annotate_lines(spread_narrow(lines), self.headers, self.header_rows)
 
     def file_checks(self) -> DataFrame:
         return raw_file_checks(self.lines, self.headers, self.annotated)

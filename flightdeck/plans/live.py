@@ -128,8 +128,12 @@ def _encode(spark: SparkSession, folder: str, zero_fill: bool) -> DataFrame:
     messages, rejects = M.encode_messages(raw.raw_rows(), zero_fill=zero_fill)
     out = new_run_folder(spark, "encode")
     rejects.write.mode("overwrite").parquet(out + "/rejects")
-    ML.publish(messages, ML.MessageLog.files(out + "/topic"))
-    return messages
+    topic = ML.MessageLog.files(out + "/topic")
+    ML.publish(M.with_source_headers(messages), topic)
+    published = spark.read.parquet(topic.path)
+    return published.select(ML.header_value("file_name").alias("file_name"),
+                            ML.header_value("line_no").cast("long").alias("line_no"),
+                            "key", "value")
 
 
 def encode_flight_messages(spark: SparkSession, folder: str) -> DataFrame:

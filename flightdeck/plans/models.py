@@ -96,7 +96,9 @@ def train_cancel_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate and save both classifiers; one row per label."""
-    return _result(spark, [_run(spark, folder, "is_delay"), _run(spark, folder, "cancelled")])
+    from flightdeck.jobs import train
+    ensure_checkpoint_dir(spark)
+    return train(spark, _history(spark, folder), new_run_folder(spark, "models"))
 
 
 def _predict(spark: SparkSession, folder: str, label: str) -> DataFrame:

@@ -70,7 +70,7 @@ def append_log_segments(messages: DataFrame, log: MessageLog, segments: int) ->
 
 
 def publish(messages: DataFrame, log: MessageLog, partitions: int = 1) -> None:
-    """Publish keyed messages (``key``, ``value``, optional ``headers``) to the log.
+    """Publish keyed messages (``key``, ``value``, optional Kafka-style ``headers``) to the log.
 
     Kafka assigns partitions and offsets itself.  The folder form hashes the key
     onto ``partitions`` partitions and takes offsets from a per-write increasing
@@ -83,7 +83,14 @@ def publish(messages: DataFrame, log: MessageLog, partitions: int = 1) -> None:
         return
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
+    extra = ["headers"] if "headers" in messages.columns else []
     (messages.select("key", "value", F.lit(log.topic).alias("topic"), part.alias("partition"),
                      F.monotonically_increasing_id().alias("offset"),
-                     F.current_timestamp().alias("timestamp"))
+                     F.current_timestamp().alias("timestamp"), *extra)
      .write.mode("append").parquet(log.path))
+
+
+def header_value(name: str):
+    """The UTF-8 text of message header ``name`` (NULL when absent)."""
+    match = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
+    return F.get(match, 0)["value"].cast("string")
