@@ -87,9 +87,16 @@ def start_events(spark: SparkSession, log: ML.MessageLog, events_path: str, reje
     return (trigger or Trigger(EVENT_TRIGGER)).apply(writer).start()
 
 
+# State partitions of the statistics query.  The state holds one row per carrier
+# and month, so a few partitions suffice; the number is fixed in the checkpoint
+# when the query first starts and kept on every restart.
+STATE_PARTITIONS = 16
+
+
 def start_monthly_stats(spark: SparkSession, log: ML.MessageLog, stats_path: str, checkpoint: str,
                         *, zero_fill: bool = False, trigger: Trigger | None = None,
-                        name: str | None = None) -> StreamingQuery:
+                        name: str | None = None,
+                        state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Start the running statistics query, upserting changed groups each micro-batch."""
     enriched = M.enrich_events(M.decode_messages(ML.read_stream(spark, log)))
     writer = (M.monthly_stats(enriched, zero_fill).writeStream.outputMode("update")
@@ -97,14 +104,21 @@ def start_monthly_stats(spark: SparkSession, log: ML.MessageLog, stats_path: str
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return (trigger or Trigger(STATS_TRIGGER)).apply(writer).start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return (trigger or Trigger(STATS_TRIGGER)).apply(writer).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def start_echo(spark: SparkSession, log: ML.MessageLog, path: str, checkpoint: str,
-               trigger: Trigger | None = None) -> StreamingQuery:
-    """Pass the raw messages through unchanged to a Parquet sink (exactly once)."""
-    writer = (ML.read_stream(spark, log).writeStream.format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint))
+def start_echo(spark: SparkSession, log: ML.MessageLog, path: str | None, checkpoint: str,
+               trigger: Trigger | None = None, sink_format: str = "parquet") -> StreamingQuery:
+    """Pass the raw messages through unchanged, to a Parquet sink (exactly once) or the console."""
+    writer = (ML.read_stream(spark, log).writeStream.format(sink_format)
+              .option("checkpointLocation", checkpoint))
+    if path and sink_format != "console":
+        writer = writer.option("path", path)
     return (trigger or Trigger(EVENT_TRIGGER)).apply(writer).start()
 
 
