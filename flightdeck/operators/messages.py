@@ -35,7 +35,7 @@ def encode_messages(raw_rows: DataFrame, zero_fill: bool = False) -> tuple[DataF
 
     ``key`` is the UTF-8 flight date text (NULL when empty); ``value`` a UTF-8
     JSON object of the 13 event fields with missing values written as null, or
-    with ``zero_fill`` as 0 (numbers and flags) the way the original sender did.
+    with ``zero_fill`` as 0 (numbers and flags), the convention of zero-filling senders.
     """
     bad = F.lit(False)
     for name in ENCODED_NUMBER_FIELDS:
@@ -117,8 +117,8 @@ ENRICHED_NAMES = ["partition", "offset", *EVENT_NAMES, "fl_date_ts", "year", "mo
 def monthly_stats(enriched: DataFrame, zero_fill: bool = False) -> DataFrame:
     """Running statistics per carrier, year and month (NULL keys form their own groups).
 
-    With ``zero_fill`` a missing delay, distance or flag counts as 0, as the
-    original live layer did.
+    With ``zero_fill`` a missing delay, distance or flag counts as 0, matching
+    consumers of zero-filled messages (cancelled flights then look on time).
     """
     def measure(name: str, zero) -> Column:
         c = F.col(name)

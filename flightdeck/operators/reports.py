@@ -109,8 +109,8 @@ def carrier_report(cube: DataFrame, kind: str, grain_name: str) -> DataFrame:
     return REPORT_KINDS[kind](roll_up(cube, grain), grain)
 
 
-# Reference SQL over a view named flight_history, used by the tests to check the
-# reports independently of the shared cube.
+# Independent SQL over a view named flight_history, used by the tests to check the
+# reports without the shared cube.
 _DELAY_SQL = """
 SELECT op_carrier{keys}, avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay
 FROM flight_history GROUP BY op_carrier{keys}

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the parsing rules, used as independent references.
+"""Plain-Python versions of the parsing rules, used as independent checks.
 
 They work row by row on collected test tables, which is fine for the small
 tables the tests use.
