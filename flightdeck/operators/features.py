@@ -63,7 +63,7 @@ def carrier_index(spark: SparkSession, rows: DataFrame) -> DataFrame:
     index = spark.createDataFrame(list(zip(labels, range(len(labels)))),
                                   "op_carrier string, carrier_index int")
     counts = rows.groupBy(CARRIER).agg(F.count(F.lit(1)).alias("n_rows"))
-    return index.join(F.broadcast(counts), CARRIER, "left").select(
+    return index.join(counts, CARRIER, "left").select(
         CARRIER, "carrier_index", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 

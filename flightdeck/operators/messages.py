@@ -64,9 +64,10 @@ def _text() -> Column:
 
 
 def _is_json_object(text: Column) -> Column:
-    # json_object_keys is NULL for invalid JSON and for non-objects; the closing
-    # brace check also refuses an object followed by stray text.
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+    # Strict JSON (no NaN, single quotes or trailing commas) whose outermost value
+    # is an object; only JSON whitespace may follow the closing brace.
+    return (F.try_parse_json(text).isNotNull() & F.json_object_keys(text).isNotNull()
+            & text.rlike(r"\}[ \t\n\r]*$"))
 
 
 def message_status(messages: DataFrame) -> Column:

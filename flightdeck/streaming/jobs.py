@@ -144,11 +144,17 @@ def run_live(spark: SparkSession, log: ML.MessageLog, out: str, model_path: str
     return [events, stats]
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; the first failure is raised, and the others are stopped."""
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait until every query has ended; the first failure of any query is raised at once.
+
+    Queries are polled in turn, so a failing query is noticed while the others
+    still run; on failure the others are stopped.
+    """
     try:
-        for q in queries:
-            q.awaitTermination()
+        pending = list(queries)
+        while pending:
+            # awaitTermination raises the query's error if it ended with one.
+            pending = [q for q in pending if not q.awaitTermination(poll_seconds)]
     finally:
         for q in queries:
             if q.isActive:

@@ -123,8 +123,11 @@ def decode(value):
         s = bytes(value).decode("utf-8")
     except UnicodeDecodeError:
         return "not_utf8", None
+    def strict(token):
+        raise ValueError(f"not JSON: {token}")
+
     try:
-        obj = json.loads(s)
+        obj = json.loads(s, parse_constant=strict)
     except ValueError:
         return "not_json", None
     if not isinstance(obj, dict):

@@ -39,16 +39,19 @@ def test_odd_values_decode_as_documented(spark):
         b'{"FL_DATE": "2024-12-5", "DEP_DELAY": "n/a", "CANCELLED": 1.0, "EXTRA": 3}',
         b'{}', b'{"FL_DATE": "2024-12-0', b'\xff\xfe{}', None, b'[1]',
         b'{"ARR_DELAY": 0.0, "DIVERTED": 1}', b'{"a": 1} trailing',
+        b'{"DEP_DELAY": NaN}', b"{'FL_DATE': '2024-12-05'}", b'{"TAXI_IN": 4}\n',
     ]
     df = spark.createDataFrame([(None, b, "t", 0, i, None) for i, b in enumerate(bodies)],
                                "key binary, value binary, topic string, partition int, "
                                "offset long, timestamp timestamp")
     reasons = {r["offset"]: r["reason"] for r in M.message_rejects(df).collect()}
-    assert reasons == {2: "not_json", 3: "not_utf8", 4: "null_value", 5: "not_json", 7: "not_json"}
+    assert reasons == {2: "not_json", 3: "not_utf8", 4: "null_value", 5: "not_json", 7: "not_json",
+                       8: "not_json", 9: "not_json"}
     got = {r["offset"]: r for r in M.enrich_events(M.decode_messages(df)).collect()}
     assert got[0]["fl_date_ts"].day == 5 and got[0]["dep_delay"] is None and got[0]["cancelled"] is None
     assert got[1]["fl_date"] is None and got[1]["year"] is None
     assert got[6]["arr_delay"] == 0.0 and got[6]["is_delay_actual"] == 0 and got[6]["diverted"] == 1
+    assert got[10]["taxi_in"] == 4.0
 
 
 @pytest.mark.parametrize("zero_fill", [False, True])
