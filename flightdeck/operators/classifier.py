@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import features as FT
 from flightdeck.operators import sampling as SM
-from flightdeck.session import materialize, new_run_folder
+from flightdeck.session import materialize, new_run_folder, path_exists
 
 # Hyperparameters of both classifiers.
 MAX_ITER = 10
@@ -123,6 +123,10 @@ def load_model(path: str | None) -> PipelineModel | None:
     if not path:
         return None
     try:
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        if spark is not None and not path_exists(spark, path.rstrip("/") + "/metadata"):
+            return None
         return PipelineModel.load(path)
     except Exception:
         return None
