@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 _TYPES = dict(FLIGHT_COLUMNS)
 
 
-def typed_flights(raw_rows: DataFrame) -> DataFrame:
-    """The 40 stored columns from raw rows; rows without a valid ``yyyy-MM-dd`` date are dropped.
+def typed_columns(raw_rows: DataFrame) -> DataFrame:
+    """The 40 stored columns from raw rows, keeping rows whose date does not parse (NULL ``fl_date``).
 
     Floats hold the field's number (NULL for anything else), flags the number
     truncated to an integer; text is kept as delivered.
@@ -39,9 +39,17 @@ def typed_flights(raw_rows: DataFrame) -> DataFrame:
             cols[name] = to_flag(F.col(raw))
         else:
             cols[name] = F.col(raw)
-    base = raw_rows.select(*[c.alias(n) for n, c in cols.items()]).where(F.col("fl_date").isNotNull())
+    extra = [c for c in raw_rows.columns if c not in dict(RAW_TO_FLIGHT)]
+    base = raw_rows.select(*extra, *[c.alias(n) for n, c in cols.items()])
     parts = calendar_parts(F.col("fl_date"))
-    return base.withColumns({**parts, "is_delay": delay_flag(F.col("arr_delay"))}).select(*FLIGHT_NAMES)
+    return base.withColumns({**parts, "is_delay": delay_flag(F.col("arr_delay"))}).select(
+        *extra, *FLIGHT_NAMES)
+
+
+def typed_flights(raw_rows: DataFrame) -> DataFrame:
+    """The 40 stored columns of raw rows with a valid ``yyyy-MM-dd`` date; others are dropped."""
+    return typed_columns(raw_rows.select(*[r for r, _ in RAW_TO_FLIGHT])).where(
+        F.col("fl_date").isNotNull())
 
 
 def dedup_flights(flights: DataFrame) -> DataFrame:
@@ -52,26 +60,35 @@ def dedup_flights(flights: DataFrame) -> DataFrame:
 def cleaning_row_counts(raw: RawFiles) -> DataFrame:
     """Row counts at each cleaning stage, as one row.
 
-    Stage counts come from one aggregate over the annotated lines plus one over
-    the deduplicated rows; the two single-row results are stacked and folded
-    into one row, with no join.
+    The line stages and the count of distinct written rows come from one pass:
+    usable lines are typed (NULL columns where a line is malformed or undated)
+    and grouped by all stored columns, each group carrying its stage counts, so
+    removing copies and counting stages share one shuffle.  File counts come
+    from the header summary.  The single-row results are stacked and folded into
+    one row, with no join.
     """
+    usable = raw.annotated.where(F.col("accepted") & ~F.col("blank"))
+    typed = typed_columns(usable.select(
+        (~F.col("bad_fields")).alias("_parsed"),
+        *[F.when(~F.col("bad_fields"), F.col(r)).alias(r) for r, _ in RAW_TO_FLIGHT]))
+    groups = typed.groupBy(*FLIGHT_NAMES).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_parsed")).alias("n_parsed"))
+    dated = F.col("fl_date").isNotNull()
+    stages = groups.agg(
+        F.sum("n").alias("lines_read"),
+        F.sum("n_parsed").alias("rows_parsed"),
+        F.sum(F.when(dated, F.col("n"))).alias("rows_dated"),
+        F.count_if(dated).alias("rows_written"),
+    )
     files = raw.lines.select("file_name").distinct().agg(F.count(F.lit(1)).alias("n"))
     accepted = raw.headers.where("accepted").agg(F.count(F.lit(1)).alias("n"))
-    a = raw.annotated.where(F.col("accepted") & ~F.col("blank"))
-    stages = a.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(~F.col("bad_fields")).alias("rows_parsed"),
-        F.count_if(~F.col("bad_fields") & ~F.col("bad_date")).alias("rows_dated"),
-    )
-    written = dedup_flights(typed_flights(raw.raw_rows())).agg(F.count(F.lit(1)).alias("n"))
+    stage_names = ["lines_read", "rows_parsed", "rows_dated", "rows_written"]
     stacked = (files.select(F.lit("files").alias("k"), "n")
                .unionByName(accepted.select(F.lit("files_accepted").alias("k"), "n"))
                .unionByName(stages.select(F.stack(
-                   F.lit(3), F.lit("lines_read"), "lines_read", F.lit("rows_parsed"), "rows_parsed",
-                   F.lit("rows_dated"), "rows_dated").alias("k", "n")))
-               .unionByName(written.select(F.lit("rows_written").alias("k"), "n")))
-    names = ["files", "files_accepted", "lines_read", "rows_parsed", "rows_dated", "rows_written"]
+                   F.lit(len(stage_names)), *[x for c in stage_names for x in (F.lit(c), F.col(c))])
+                   .alias("k", "n"))))
+    names = ["files", "files_accepted", *stage_names]
     return stacked.agg(*[F.coalesce(F.sum(F.when(F.col("k") == k, F.col("n"))), F.lit(0))
                          .cast("long").alias(k) for k in names])
 

@@ -10,13 +10,13 @@ costs no more than its share of tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import text as TX
 from flightdeck.functions.values import is_bad_number, parse_strict_date
 from flightdeck.operators.joins import join_checked
-from flightdeck.session import materialize
 from flightdeck.schema import FLAG_FIELDS, FLOAT_FIELDS, USED_RAW_FIELDS
 
 
@@ -143,14 +143,14 @@ def spread_narrow(lines: DataFrame) -> DataFrame:
 class RawFiles:
     """The header summary and annotated lines of one set of delivered files.
 
-    The header summary is written once to the shared folder (it is tiny) so that
-    its row count, which decides whether it is broadcast, and the joins reuse one
-    computation.
+    The header summary is persisted once (one small row per file) so that its
+    row count, which decides whether it is broadcast, and the joins reuse one
+    computation; a lost block is recomputed from the header lines alone.
     """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        self.headers = materialize(file_headers(lines), lines.sparkSession, "file-headers")
+        self.headers = file_headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
         self.header_rows = self.headers.count()
         self.annotated = annotate_lines(spread_narrow(lines), self.headers, self.header_rows)
 
