@@ -29,7 +29,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     clean = TX.clean_line(F.col("line"))
     header = lines.where(F.col("line_no") == 1).select("file_name", clean.alias("clean"))
-    tokens = TX.split_fields(F.col("clean"))
+    header = header.select("file_name", TX.split_fields(F.col("clean")).alias("tokens"))
+    tokens = F.col("tokens")
     names = F.transform(tokens, TX.unquote)
     used = F.array(*[F.lit(n) for n in USED_RAW_FIELDS])
     missing = F.array_sort(F.array_except(used, F.coalesce(F.col("names"), F.array().cast("array<string>"))))

@@ -38,4 +38,6 @@ def test_header_summary_is_broadcast_and_lines_split_once(spark, sf001):
     df = cleaning.raw_line_rejects(spark, sf001)
     text = plan_text(df)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
-    assert text.count("regexp_extract_all") == 1
+    # One split for the data lines (inside a generator) and one for the header lines.
+    assert text.count("Generate inline(array(struct(fields") == 1
+    assert text.count("regexp_extract_all") == 2
