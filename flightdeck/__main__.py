@@ -70,6 +70,8 @@ def main(argv=None) -> None:
     p.add_argument("--zero-fill", action="store_true")
     p.add_argument("--out", required=True, help="folder for sinks and checkpoints")
     p.add_argument("--drain", action="store_true", help="stop once the log is read")
+    p.add_argument("--index-option", action="append",
+                   help="write events and statistics to serving indexes; connector option key=value")
     args = parser.parse_args(argv)
 
     spark = build_session(f"flightdeck-{args.job}")
@@ -87,9 +89,10 @@ def main(argv=None) -> None:
         from flightdeck.streaming import jobs as live
         log = (MessageLog.files(args.log_dir, args.topic) if args.log_dir
                else MessageLog("kafka", args.topic, args.kafka_servers))
+        index_options = dict(kv.split("=", 1) for kv in args.index_option) if args.index_option else None
         live.await_all(live.run_live(spark, log, args.out, args.model,
-                                     allow_no_model=args.allow_no_model,
-                                     zero_fill=args.zero_fill, drain=args.drain))
+                                     allow_no_model=args.allow_no_model, zero_fill=args.zero_fill,
+                                     drain=args.drain, index_options=index_options))
 
 
 if __name__ == "__main__":

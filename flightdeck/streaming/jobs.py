@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import messages as M
 from flightdeck.sources import message_log as ML
-from flightdeck.streaming.sinks import BatchFolderSink
+from flightdeck.streaming.sinks import BatchFolderSink, IndexBatchSink
 
 EVENT_TRIGGER = "30 seconds"
 STATS_TRIGGER = "60 seconds"
@@ -41,12 +41,22 @@ def scored_events(enriched: DataFrame, model: PipelineModel | None) -> DataFrame
     return scored.drop("raw_margin").withColumnRenamed("prediction", "predicted_is_delay")
 
 
+# Serving indexes of the live layer.
+EVENTS_INDEX = "flight_streaming_raw_flights_with_predictions"
+STATS_INDEX = "flight_streaming_agg_carrier_year_month_stats"
+
+
+def _sink(target):
+    """A micro-batch writer: a folder path gives a batch-folder sink, a callable is used as is."""
+    return BatchFolderSink(target) if isinstance(target, str) else target
+
+
 class EventBatchWriter:
     """Writes one micro-batch: scored events to one sink, rejects to another."""
 
-    def __init__(self, events_path: str, rejects_path: str, model: PipelineModel | None):
-        self.events = BatchFolderSink(events_path)
-        self.rejects = BatchFolderSink(rejects_path)
+    def __init__(self, events, rejects, model: PipelineModel | None):
+        self.events = _sink(events)
+        self.rejects = _sink(rejects)
         self.model = model
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,10 +82,14 @@ class Trigger:
         return writer.trigger(processingTime=self.interval) if self.interval else writer
 
 
-def start_events(spark: SparkSession, log: ML.MessageLog, events_path: str, rejects_path: str,
+def start_events(spark: SparkSession, log: ML.MessageLog, events_path, rejects_path,
                  checkpoint: str, model_path: str | None, *, allow_no_model: bool = False,
                  trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
-    """Start the scoring query.  Fails when the model is missing unless ``allow_no_model``."""
+    """Start the scoring query.  Fails when the model is missing unless ``allow_no_model``.
+
+    ``events_path`` and ``rejects_path`` are folders, or micro-batch writers such
+    as an ``IndexBatchSink``.
+    """
     model = CL.load_model(model_path)
     if model is None and not allow_no_model:
         raise RuntimeError(f"no delay model could be loaded from {model_path!r}")
@@ -93,14 +107,14 @@ def start_events(spark: SparkSession, log: ML.MessageLog, events_path: str, reje
 STATE_PARTITIONS = 16
 
 
-def start_monthly_stats(spark: SparkSession, log: ML.MessageLog, stats_path: str, checkpoint: str,
+def start_monthly_stats(spark: SparkSession, log: ML.MessageLog, stats_path, checkpoint: str,
                         *, zero_fill: bool = False, trigger: Trigger | None = None,
                         name: str | None = None,
                         state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Start the running statistics query, upserting changed groups each micro-batch."""
     enriched = M.enrich_events(M.decode_messages(ML.read_stream(spark, log)))
     writer = (M.monthly_stats(enriched, zero_fill).writeStream.outputMode("update")
-              .foreachBatch(BatchFolderSink(stats_path))
+              .foreachBatch(_sink(stats_path))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -132,14 +146,23 @@ def start_enriched(spark: SparkSession, log: ML.MessageLog, path: str, checkpoin
 
 
 def run_live(spark: SparkSession, log: ML.MessageLog, out: str, model_path: str | None, *,
-             allow_no_model: bool = False, zero_fill: bool = False,
-             drain: bool = False) -> list[StreamingQuery]:
-    """Start both live queries below folder ``out``; with ``drain`` they stop once the log is read."""
+             allow_no_model: bool = False, zero_fill: bool = False, drain: bool = False,
+             index_options: dict | None = None) -> list[StreamingQuery]:
+    """Start both live queries; with ``drain`` they stop once the log is read.
+
+    Checkpoints and rejects live below folder ``out``.  Events and statistics go
+    to folders there too, or, with ``index_options``, to the serving indexes.
+    """
     events_trigger = Trigger(available_now=True) if drain else Trigger(EVENT_TRIGGER)
     stats_trigger = Trigger(available_now=True) if drain else Trigger(STATS_TRIGGER)
-    events = start_events(spark, log, out + "/events", out + "/rejects", out + "/checkpoints/events",
+    if index_options is None:
+        events_sink, stats_sink = out + "/events", out + "/stats"
+    else:
+        events_sink = IndexBatchSink(EVENTS_INDEX, ["partition", "offset"], index_options)
+        stats_sink = IndexBatchSink(STATS_INDEX, STATS_KEYS, index_options)
+    events = start_events(spark, log, events_sink, out + "/rejects", out + "/checkpoints/events",
                           model_path, allow_no_model=allow_no_model, trigger=events_trigger)
-    stats = start_monthly_stats(spark, log, out + "/stats", out + "/checkpoints/stats",
+    stats = start_monthly_stats(spark, log, stats_sink, out + "/checkpoints/stats",
                                 zero_fill=zero_fill, trigger=stats_trigger)
     return [events, stats]
 

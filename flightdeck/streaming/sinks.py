@@ -39,3 +39,35 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+
+
+def document_key(*columns: str):
+    """A document id from key columns; NULL parts are spelled out so that they stay distinct."""
+    parts = [F.when(F.col(c).isNull(), F.lit("null")).otherwise(F.concat(F.lit("v:"), F.col(c).cast("string")))
+             for c in columns]
+    return F.concat_ws("|", *parts)
+
+
+class IndexBatchSink:
+    """``foreachBatch`` writer to an Elasticsearch index.
+
+    Documents are keyed by ``id_columns`` and written with explicit NULL fields,
+    so a replayed micro-batch rewrites the same documents; with update-mode
+    aggregates each changed group replaces its document and other groups stay.
+    """
+
+    def __init__(self, index: str, id_columns: list[str], options: dict | None = None):
+        self.index = index
+        self.id_columns = id_columns
+        self.options = options or {}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        docs = batch.withColumn("_doc_id", document_key(*self.id_columns))
+        writer = (docs.write.format("org.elasticsearch.spark.sql")
+                  .option("es.resource", self.index).option("es.mapping.id", "_doc_id")
+                  .option("es.mapping.exclude", "_doc_id")
+                  .option("es.spark.dataframe.write.null", "true")
+                  .option("es.write.operation", "index"))
+        for k, v in self.options.items():
+            writer = writer.option(k, v)
+        writer.mode("append").save()

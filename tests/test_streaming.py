@@ -65,3 +65,12 @@ def test_statistics_state_keeps_its_width(spark, tmp_path, sf001):
     state = os.listdir(os.path.join(out, "ck", "state", "0"))
     assert len([d for d in state if d.isdigit()]) == J.STATE_PARTITIONS
     assert spark.read.parquet(out + "/stats").where(F.col("batch_id").isNotNull()).count() > 0
+
+
+def test_document_keys_keep_null_parts_apart(spark):
+    from flightdeck.streaming.sinks import document_key
+    # Made-up keys: a NULL carrier and a carrier literally named "null".
+    df = spark.createDataFrame([(None, 2024, 1), ("null", 2024, 1), ("AA", None, 1)],
+                               "op_carrier string, year int, month int")
+    keys = [r[0] for r in df.select(document_key("op_carrier", "year", "month")).collect()]
+    assert len(set(keys)) == 3
