@@ -109,6 +109,13 @@ def carrier_report(cube: DataFrame, kind: str, grain_name: str) -> DataFrame:
     return REPORT_KINDS[kind](roll_up(cube, grain), grain)
 
 
+def carrier_report_from_flights(flights: DataFrame, kind: str, grain_name: str) -> DataFrame:
+    """One report straight from flights: a single shuffle of map-side partial sums."""
+    grain = GRAINS[grain_name]
+    sums = flights.groupBy("op_carrier", *grain).agg(*_partial_sums())
+    return REPORT_KINDS[kind](sums, grain)
+
+
 # Independent SQL over a view named flight_history, used by the tests to check the
 # reports without the shared cube.
 _DELAY_SQL = """

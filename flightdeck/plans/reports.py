@@ -14,7 +14,7 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, folder: str, kind: str, grain: str) -> DataFrame:
-    return R.carrier_report(R.daily_cube(_history(spark, folder)), kind, grain)
+    return R.carrier_report_from_flights(_history(spark, folder), kind, grain)
 
 
 def delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,8 @@ def test_reports_from_cube_equal_direct_grouping(spark, sf01):
         for grain in R.GRAINS:
             a = rows_of(R.carrier_report(cube, kind, grain))
             b = rows_of(R.carrier_report(R.daily_cube(hist), kind, grain))
-            assert a == b, (kind, grain)
+            c = rows_of(R.carrier_report_from_flights(hist, kind, grain))
+            assert a == b == c, (kind, grain)
 
 
 def streak_input(spark, days):
