@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from flightdeck.functions.values import (calendar_parts, delay_flag, finite_or_null, is_bad_number,
                                          parse_loose_date, to_flag, to_float)
-from flightdeck.schema import EVENT_FIELDS, EVENT_JSON_SCHEMA, EVENT_NAMES
+from flightdeck.schema import EVENT_FIELDS, EVENT_NAMES
 
 # Raw fields that must be empty or a number for a line to be sent.
 ENCODED_NUMBER_FIELDS = ["DepDelay", "ArrDelay", "Cancelled", "Diverted", "Distance", "TaxiOut",
@@ -63,44 +63,65 @@ def _text() -> Column:
     return F.col("value").cast("string")
 
 
-def _is_json_object(text: Column) -> Column:
-    # Strict JSON (no NaN, single quotes or trailing commas) whose outermost value
-    # is an object; only JSON whitespace may follow the closing brace.
-    return (F.try_parse_json(text).isNotNull() & F.json_object_keys(text).isNotNull()
-            & text.rlike(r"\}[ \t\n\r]*$"))
+_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def message_status(messages: DataFrame) -> Column:
-    """NULL for a decodable message, else the reason it cannot be decoded."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Messages with their text and one strict JSON parse (``_v``, a variant).
+
+    The parse is emitted by a one-row generator so that the acceptance check and
+    every field read the same parsed value instead of parsing again.
+    """
     text = _text()
+    parse = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    return messages.select("*", F.inline(F.array(F.struct(text.alias("_text"), parse.alias("_v")))))
+
+
+def _status(parsed: DataFrame) -> Column:
+    # Strict JSON (no NaN, single quotes or trailing commas) whose outermost value is
+    # an object; only JSON whitespace may follow the closing brace.
+    is_object = (F.schema_of_variant(F.col("_v")).startswith("OBJECT")
+                 & F.col("_text").rlike(r"\}[ \t\n\r]*$"))
     return (F.when(F.col("value").isNull(), "null_value")
-            .when(~F.is_valid_utf8(text), "not_utf8")
-            .when(~F.coalesce(_is_json_object(text), F.lit(False)), "not_json"))
+            .when(~F.is_valid_utf8(F.col("_text")), "not_utf8")
+            .when(~F.coalesce(is_object, F.lit(False)), "not_json"))
+
+
+def message_status(messages: DataFrame) -> Column:
+    """NULL for a decodable message, else the reason it cannot be decoded (on ``_parsed`` rows)."""
+    return _status(messages)
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with the reason; key and value unchanged."""
-    return (messages.withColumn("reason", message_status(messages))
+    parsed = _parsed(messages)
+    return (parsed.withColumn("reason", _status(parsed))
             .where(F.col("reason").isNotNull())
             .select("partition", "offset", "reason", "key", "value"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def _field(json_name: str, kind: T.DataType) -> Column:
+    """A top-level JSON field, NULL when missing, null or of the wrong JSON type."""
+    path = f"$.{json_name}"
+    json_type = F.schema_of_variant(F.variant_get(F.col("_v"), path, "variant"))
+    if isinstance(kind, T.StringType):
+        return F.when(json_type == "STRING", F.variant_get(F.col("_v"), path, "string"))
+    if isinstance(kind, T.IntegerType):
+        return F.when(json_type.isin(*_INTEGER_TYPES), F.try_variant_get(F.col("_v"), path, "int"))
+    number = json_type.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | json_type.startswith("DECIMAL")
+    return F.when(number, finite_or_null(F.try_variant_get(F.col("_v"), path, "float")))
+
+
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """The 13 typed event fields of every decodable message, with its partition and offset.
 
     Fields map by exact name; a missing field, JSON null or a value of the wrong
-    type gives NULL, and extra fields are ignored.
+    JSON type (text for a number, 1.0 for an integer field, a number for a text
+    field) gives NULL, and extra fields are ignored.
     """
-    accepted = messages.where(message_status(messages).isNull())
-    parsed = accepted.select("partition", "offset",
-                             F.from_json(_text(), EVENT_JSON_SCHEMA).alias("e"))
-    cols = []
-    for json_name, name, kind, _ in EVENT_FIELDS:
-        c = F.col("e")[json_name]
-        if isinstance(kind, T.FloatType):
-            c = finite_or_null(c)
-        cols.append(c.alias(name))
-    return parsed.select("partition", "offset", *cols)
+    parsed = _parsed(messages)
+    accepted = parsed.where(_status(parsed).isNull())
+    return accepted.select(*keep, *[_field(j, k).alias(name) for j, name, k, _ in EVENT_FIELDS])
 
 
 def enrich_events(events: DataFrame) -> DataFrame:
@@ -141,13 +162,8 @@ def late_messages_by_month(messages: DataFrame) -> DataFrame:
     report shows how much of each month arrived after it closed.  Appended
     dates are read in the session time zone.
     """
-    accepted = messages.where(message_status(messages).isNull())
-    parsed = accepted.select("timestamp", F.from_json(_text(), EVENT_JSON_SCHEMA).alias("e"))
-    enriched = enrich_events(parsed.select(
-        "timestamp", F.col("e")["OP_CARRIER"].alias("op_carrier"),
-        F.col("e")["FL_DATE"].alias("fl_date"), F.col("e")["ARR_DELAY"].alias("arr_delay")))
-    month_end = F.last_day(F.col("fl_date_ts"))
-    late = F.to_date(F.col("timestamp")) > month_end
+    enriched = enrich_events(decode_messages(messages, keep=("timestamp",)))
+    late = F.to_date(F.col("timestamp")) > F.last_day(F.col("fl_date_ts"))
     return (enriched.where(F.col("fl_date_ts").isNotNull())
             .groupBy("op_carrier", "year", "month")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages")))

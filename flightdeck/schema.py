@@ -114,7 +114,6 @@ EVENT_FIELDS: list[tuple[str, str, T.DataType, str]] = [
     ("TAXI_IN", "taxi_in", T.FloatType(), "TaxiIn"),
     ("AIR_TIME", "air_time", T.FloatType(), "AirTime"),
 ]
-EVENT_JSON_SCHEMA = T.StructType([T.StructField(j, t, True) for j, _, t, _ in EVENT_FIELDS])
 EVENT_NAMES = [c for _, c, _, _ in EVENT_FIELDS]
 
 # Message log columns, as a Kafka source delivers them.

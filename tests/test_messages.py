@@ -40,6 +40,8 @@ def test_odd_values_decode_as_documented(spark):
         b'{}', b'{"FL_DATE": "2024-12-0', b'\xff\xfe{}', None, b'[1]',
         b'{"ARR_DELAY": 0.0, "DIVERTED": 1}', b'{"a": 1} trailing',
         b'{"DEP_DELAY": NaN}', b"{'FL_DATE': '2024-12-05'}", b'{"TAXI_IN": 4}\n',
+        b'{"FL_DATE": 20241205, "ORIGIN": null, "DISTANCE": 1e60, "DIVERTED": 3000000000}',
+        b'{"OP_CARRIER": "AA", "CANCELLED": true, "AIR_TIME": "55"}',
     ]
     df = spark.createDataFrame([(None, b, "t", 0, i, None) for i, b in enumerate(bodies)],
                                "key binary, value binary, topic string, partition int, "
@@ -52,6 +54,8 @@ def test_odd_values_decode_as_documented(spark):
     assert got[1]["fl_date"] is None and got[1]["year"] is None
     assert got[6]["arr_delay"] == 0.0 and got[6]["is_delay_actual"] == 0 and got[6]["diverted"] == 1
     assert got[10]["taxi_in"] == 4.0
+    assert got[11]["fl_date"] is None and got[11]["distance"] is None and got[11]["diverted"] is None
+    assert got[12]["op_carrier"] == "AA" and got[12]["cancelled"] is None and got[12]["air_time"] is None
 
 
 @pytest.mark.parametrize("zero_fill", [False, True])
