@@ -1,6 +1,6 @@
 """Command-line entry: ``python -m flightdeck <job> [options]``.
 
-Jobs: prepare, refresh, publish, nightly, train, live.  Paths may be any
+Jobs: prepare, refresh, cube, publish, nightly, train, live.  Paths may be any
 Hadoop-compatible URI.  Delivered files are given either as a table in the
 ``(file_name, line_no, line)`` layout (``--lines-table``) or as a glob of text
 files (``--files``).
@@ -53,10 +53,15 @@ def main(argv=None) -> None:
         p.add_argument("--table", required=True)
     p = sub.add_parser("publish")
     p.add_argument("--table", required=True)
+    p.add_argument("--cube", help="publish from this stored per-day aggregate instead")
     serving(p)
+    p = sub.add_parser("cube", help="build the stored per-day aggregate of a table")
+    p.add_argument("--table", required=True)
+    p.add_argument("--cube", required=True)
     p = sub.add_parser("nightly")
     delivered(p)
     p.add_argument("--table", required=True)
+    p.add_argument("--cube", help="stored per-day aggregate, updated for the touched months only")
     serving(p)
     p = sub.add_parser("train")
     p.add_argument("--table", required=True)
@@ -80,9 +85,16 @@ def main(argv=None) -> None:
     elif args.job == "refresh":
         print(json.dumps(jobs.refresh(spark, _lines(spark, args), args.table, args.rejects)))
     elif args.job == "publish":
-        jobs.publish(spark, read_flights(spark, args.table), _sink(args)).show(truncate=False)
+        if args.cube:
+            out = jobs.publish(spark, None, _sink(args), daily=jobs.read_daily_cube(spark, args.cube))
+        else:
+            out = jobs.publish(spark, read_flights(spark, args.table), _sink(args))
+        out.show(truncate=False)
+    elif args.job == "cube":
+        jobs.update_daily_cube(spark, args.table, args.cube)
     elif args.job == "nightly":
-        jobs.nightly(spark, _lines(spark, args), args.table, args.rejects, _sink(args)).show(truncate=False)
+        jobs.nightly(spark, _lines(spark, args), args.table, args.rejects, _sink(args),
+                     cube_path=args.cube).show(truncate=False)
     elif args.job == "train":
         jobs.train(spark, read_flights(spark, args.table), args.models).show(truncate=False)
     elif args.job == "live":

@@ -2,9 +2,10 @@
 
 * ``prepare``  delivered files -> partitioned flight table (+ rejects)
 * ``refresh``  merge newly delivered files into a stored table, whole months at a time
+* ``cube``     the stored per-day aggregate of a table, partitioned by month
 * ``publish``  the thirteen reports -> serving indexes
 * ``train``    delay and cancellation classifiers -> saved models and metrics
-* ``nightly``  refresh, then publish from the merged table
+* ``nightly``  refresh, then publish from the merged table (incrementally with a stored aggregate)
 """
 
 from __future__ import annotations
@@ -38,14 +39,46 @@ PUBLISHED_REPORTS = [
 ]
 
 
-def build_reports(spark: SparkSession, flights: DataFrame) -> list[tuple[str, DataFrame, str | None]]:
-    """All thirteen reports from one scan of ``flights``.
+def update_daily_cube(spark: SparkSession, table_path: str, cube_path: str,
+                      months: list[tuple[int, int]] | None = None) -> None:
+    """Store the per-day aggregate of a partitioned flight table, partitioned by year and month.
+
+    With ``months`` only those (year, month) partitions of the table are read
+    (partition pruning) and only those partitions of the aggregate are
+    replaced, so a nightly refresh costs the months it touched, not the whole
+    history.  Without ``months`` the aggregate is rebuilt from the whole table.
+    """
+    flights = read_flights(spark, table_path)
+    if months is not None:
+        if not months:
+            return
+        touched = F.lit(False)
+        for year, month in months:
+            touched = touched | ((F.col("year") == year) & (F.col("month") == month))
+        flights = flights.where(touched)
+    (R.daily_cube(flights).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if months is None else "dynamic")
+     .partitionBy("year", "month").parquet(cube_path))
+
+
+def read_daily_cube(spark: SparkSession, cube_path: str) -> DataFrame:
+    """The stored per-day aggregate, columns in the order ``daily_cube`` gives them."""
+    cube = spark.read.parquet(cube_path)
+    return cube.select("op_carrier", "fl_date", "year", "month", "dayofweek",
+                       *[c for c in cube.columns if c not in
+                         ("op_carrier", "fl_date", "year", "month", "dayofweek")])
+
+
+def build_reports(spark: SparkSession, flights: DataFrame | None = None,
+                  daily: DataFrame | None = None) -> list[tuple[str, DataFrame, str | None]]:
+    """All thirteen reports from one scan of ``flights``, or from a stored per-day aggregate.
 
     The per-day aggregate is written once to the shared folder; every report
     then rolls up from it (at most one row per carrier and day).
     """
     ensure_checkpoint_dir(spark)
-    daily = materialize(R.daily_cube(flights), spark, "daily-cube")
+    if daily is None:
+        daily = materialize(R.daily_cube(flights), spark, "daily-cube")
     out = []
     for index, kind, grain, id_col in PUBLISHED_REPORTS:
         if kind == "streak":
@@ -56,8 +89,8 @@ def build_reports(spark: SparkSession, flights: DataFrame) -> list[tuple[str, Da
     return out
 
 
-def publish(spark: SparkSession, flights: DataFrame, sink: ServingSink,
-            parallel_writes: int = 4) -> DataFrame:
+def publish(spark: SparkSession, flights: DataFrame | None, sink: ServingSink,
+            parallel_writes: int = 4, daily: DataFrame | None = None) -> DataFrame:
     """Write each report to its index, replacing its content; return (report, rows) per sink.
 
     The reports are small roll-ups of one written aggregate, so their writes run
@@ -74,7 +107,7 @@ def publish(spark: SparkSession, flights: DataFrame, sink: ServingSink,
         return "flight_batch_analysis_" + index, int(seen.get["rows"])
 
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        counts = list(pool.map(write, build_reports(spark, flights)))
+        counts = list(pool.map(write, build_reports(spark, flights, daily)))
     return spark.createDataFrame(counts, "report string, rows long")
 
 
@@ -91,10 +124,19 @@ def refresh(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path
 
 
 def nightly(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str,
-            sink: ServingSink) -> DataFrame:
-    """Refresh the stored table from the delivered files, then republish all reports from it."""
-    refresh(spark, lines, table_path, rejects_path)
-    return publish(spark, read_flights(spark, table_path), sink)
+            sink: ServingSink, cube_path: str | None = None) -> DataFrame:
+    """Refresh the stored table from the delivered files, then republish all reports from it.
+
+    With ``cube_path`` (a stored per-day aggregate of the table, see
+    ``update_daily_cube``) only the refreshed months are re-aggregated and the
+    reports roll up from the stored aggregate; otherwise the whole table is
+    scanned again.
+    """
+    counts = refresh(spark, lines, table_path, rejects_path)
+    if cube_path is None:
+        return publish(spark, read_flights(spark, table_path), sink)
+    update_daily_cube(spark, table_path, cube_path, counts["months"])
+    return publish(spark, None, sink, daily=read_daily_cube(spark, cube_path))
 
 
 def train_labels(flights: DataFrame, model_path) -> list:

@@ -100,7 +100,8 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
     Writes the table partitioned by year and month (all of it, or with
     ``months_only`` only the months present in the new rows) and two reject
     outputs: files refused by the header check and problem lines with their text.
-    Returns the stage counts observed while writing.
+    Returns the stage counts observed while writing and the (year, month)
+    pairs written.
     """
     from pyspark.sql import Observation
 
@@ -128,6 +129,9 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
     table = dedup_flights(typed_flights(parsed)).observe(written_obs, F.count(F.lit(1)).alias("rows_written"))
     write_flights_partitioned(table, table_path, dynamic=months_only)
     counts = {**read_obs.get, **written_obs.get}
+    # The months written, for incremental work downstream (one row per month).
+    months = typed_flights(parsed).select("year", "month").distinct().collect()
+    counts["months"] = sorted((int(r["year"]), int(r["month"])) for r in months)
     raw.annotated.unpersist()
     return counts
 

@@ -114,7 +114,11 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_refresh_and_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the delivered files into a stored copy of the history, then republish the reports."""
+    """Merge the delivered files into a stored copy of the history, then republish the reports.
+
+    The stored copy keeps a per-day aggregate beside it; the merge re-aggregates
+    only the months it replaced.
+    """
     from flightdeck import jobs
     from flightdeck.operators.cleaning import load_history
     from flightdeck.session import ensure_checkpoint_dir, new_run_folder
@@ -122,10 +126,11 @@ def nightly_refresh_and_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     out = new_run_folder(spark, "nightly")
-    table = out + "/flights"
+    table, cube = out + "/flights", out + "/daily_cube"
     load_history(_history(spark, folder), table)
+    jobs.update_daily_cube(spark, table, cube)
     return jobs.nightly(spark, read_table(spark, folder, "raw_csv_lines"), table,
-                        out + "/rejects", ServingSink("files", out + "/serving"))
+                        out + "/rejects", ServingSink("files", out + "/serving"), cube_path=cube)
 
 
 def route_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,10 @@ def test_prepare_then_publish_then_train(tmp_path, sf001):
                 "--table", str(table), "--rejects", str(rejects)], tmp_path)
     assert done.returncode == 0, done.stderr[-2000:]
     assert '"rows_written"' in done.stdout
-    done = run(["publish", "--table", str(table), "--sink-root", str(serving)], tmp_path)
+    done = run(["cube", "--table", str(table), "--cube", str(tmp_path / "cube")], tmp_path)
+    assert done.returncode == 0, done.stderr[-2000:]
+    done = run(["publish", "--table", str(table), "--cube", str(tmp_path / "cube"),
+                "--sink-root", str(serving)], tmp_path)
     assert done.returncode == 0, done.stderr[-2000:]
     assert len([d for d in os.listdir(serving) if d.startswith("flight_batch_analysis_")]) == 13
     done = run(["train", "--table", str(table), "--models", str(tmp_path / "models")], tmp_path)

@@ -36,11 +36,12 @@ def test_publish_twice_leaves_sinks_unchanged(spark, tmp_path):
 def test_nightly_publishes_reports_of_the_merged_table(spark, tmp_path, sf001):
     history = read_table(spark, sf001, "flight_history")
     lines = read_table(spark, sf001, "raw_csv_lines")
-    table = str(tmp_path / "flights")
+    table, cube = str(tmp_path / "flights"), str(tmp_path / "daily_cube")
     C.load_history(history, table)
+    jobs.update_daily_cube(spark, table, cube)
     sink = ServingSink("files", str(tmp_path / "serving"))
     out = {r["report"]: r["rows"] for r in
-           jobs.nightly(spark, lines, table, str(tmp_path / "rejects"), sink).collect()}
+           jobs.nightly(spark, lines, table, str(tmp_path / "rejects"), sink, cube).collect()}
     new = C.dedup_flights(C.typed_flights(RawFiles(lines).raw_rows()))
     merged = history.join(new.select("year", "month").distinct(), ["year", "month"], "left_anti") \
         .select(*new.columns).unionByName(new)
@@ -48,3 +49,8 @@ def test_nightly_publishes_reports_of_the_merged_table(spark, tmp_path, sf001):
     assert rows_of(spark.read.parquet(sink.path("s_delay_year_month_carrier"))) == want
     assert out[INDEX_PREFIX + "s_delay_year_month_carrier"] == len(want)
     assert read_flights(spark, table).count() == merged.count()
+    # The incrementally kept aggregate equals one built from the merged table.
+    assert rows_of(jobs.read_daily_cube(spark, cube)) == rows_of(R.daily_cube(merged))
+    streak = rows_of(spark.read.parquet(sink.path("s_max_consec_delay_year_carrier")))
+    from flightdeck.operators import streaks as S
+    assert streak == rows_of(S.max_delay_streak(S.delayed_days(S.daily_arrival_delay(merged))))
