@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted field (possibly cut off at the end of the line)
-# or an unquoted run up to the next comma.  Possessive quantifiers keep long
-# quoted text from recursing in the regex engine.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
+# One field per match, each match starting at a comma (the line gets one in
+# front, so no match is ever empty and none is skipped): a quoted field,
+# possibly cut off at the end of the line, or an unquoted run up to the next
+# comma.  Possessive quantifiers keep long quoted text from recursing in the
+# regex engine.
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
 
 
 def clean_line(line: Column) -> Column:
@@ -29,7 +31,7 @@ def is_blank(clean: Column) -> Column:
 
 def split_fields(clean: Column) -> Column:
     """Raw field tokens of a cleaned line, quotes still in place."""
-    return F.regexp_extract_all(clean, F.lit(_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(_FIELD_PATTERN), 1)
 
 
 def unquote(token: Column) -> Column:
