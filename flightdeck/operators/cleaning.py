@@ -132,7 +132,7 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
     # The months written, for incremental work downstream (one row per month).
     months = typed_flights(parsed).select("year", "month").distinct().collect()
     counts["months"] = sorted((int(r["year"]), int(r["month"])) for r in months)
-    raw.annotated.unpersist()
+    raw.close()
     return counts
 
 

@@ -158,6 +158,11 @@ class RawFiles:
     def file_checks(self) -> DataFrame:
         return raw_file_checks(self.lines, self.headers, self.annotated)
 
+    def close(self) -> None:
+        """Release what this object persisted, once its outputs are written."""
+        self.annotated.unpersist()
+        self.headers.unpersist()
+
     def line_rejects(self) -> DataFrame:
         return raw_line_rejects(self.annotated)
 
