@@ -114,3 +114,15 @@ def test_hold_out_accuracy_reaches_majority_baseline(spark, history, label):
     run = CL.train_label(history, label)
     counts = [x["count"] for x in run.test_side().groupBy(label).count().collect()]
     assert run.accuracy >= max(counts) / sum(counts) - 0.02
+
+
+@pytest.mark.parametrize("rows_of_label,settings", [
+    (SM.delay_training_rows, SM.DELAY_SAMPLE), (SM.cancel_training_rows, SM.CANCEL_SAMPLE)])
+def test_sample_counts_per_month_stay_within_four_sigma(spark, history, rows_of_label, settings):
+    rows = rows_of_label(history)
+    f = settings["fraction"]
+    kept = SM.hashed_sample(rows, **settings).groupBy("month").count()
+    totals = rows.groupBy("month").count().withColumnRenamed("count", "n")
+    for r in totals.join(kept, "month", "left").collect():
+        n, k = r["n"], r["count"] or 0
+        assert abs(k - n * f) <= 4 * (n * f * (1 - f)) ** 0.5, (r["month"], n, k)
