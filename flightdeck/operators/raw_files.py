@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions import text as TX
 from flightdeck.functions.values import is_bad_number, parse_strict_date
 from flightdeck.operators.joins import join_checked
+from flightdeck.operators.layout import spread_narrow
 from flightdeck.schema import FLAG_FIELDS, FLOAT_FIELDS, USED_RAW_FIELDS
 
 
@@ -128,19 +129,6 @@ def scan_raw_rows(annotated: DataFrame) -> DataFrame:
     return ok.select("file_name", "line_no", *USED_RAW_FIELDS)
 
 
-def spread_narrow(lines: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    Parsing is the costly, row-wise part of cleaning; a delivery stored as one
-    small file would otherwise parse in a single task.  Large inputs already
-    come in many partitions and are left as they are.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 class RawFiles:
     """The header summary and annotated lines of one set of delivered files.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import messages as M
+from flightdeck.operators.layout import spread_narrow
 from flightdeck.operators.raw_files import RawFiles
 from flightdeck.session import ensure_checkpoint_dir, new_run_folder
 from flightdeck.sources import message_log as ML
@@ -32,14 +33,18 @@ def message_log_from_table(spark: SparkSession, folder: str, out: str,
     return log
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_narrow(read_table(spark, folder, "flight_messages"))
+
+
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The 13 typed fields of every decodable message."""
-    return M.decode_messages(read_table(spark, folder, "flight_messages"))
+    return M.decode_messages(_messages(spark, folder))
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot be decoded, with the reason."""
-    return M.message_rejects(read_table(spark, folder, "flight_messages"))
+    return M.message_rejects(_messages(spark, folder))
 
 
 def _start(spark: SparkSession, name: str) -> str:
@@ -148,4 +153,4 @@ def encode_flight_messages_zero_fill(spark: SparkSession, folder: str) -> DataFr
 
 def late_messages_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier and flight month: messages and those appended after the month ended."""
-    return M.late_messages_by_month(read_table(spark, folder, "flight_messages"))
+    return M.late_messages_by_month(_messages(spark, folder))
