@@ -100,16 +100,16 @@ def message_rejects(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason", "key", "value"))
 
 
-def _field(json_name: str, kind: T.DataType) -> Column:
-    """A top-level JSON field, NULL when missing, null or of the wrong JSON type."""
-    path = f"$.{json_name}"
-    json_type = F.schema_of_variant(F.variant_get(F.col("_v"), path, "variant"))
+def _typed(name: str, kind: T.DataType) -> Column:
+    """A field's value (column ``name`` holds its JSON value), NULL for the wrong JSON type."""
+    value = F.col(name)
+    json_type = F.schema_of_variant(value)
     if isinstance(kind, T.StringType):
-        return F.when(json_type == "STRING", F.variant_get(F.col("_v"), path, "string"))
+        return F.when(json_type == "STRING", F.variant_get(value, "$", "string"))
     if isinstance(kind, T.IntegerType):
-        return F.when(json_type.isin(*_INTEGER_TYPES), F.try_variant_get(F.col("_v"), path, "int"))
+        return F.when(json_type.isin(*_INTEGER_TYPES), F.try_variant_get(value, "$", "int"))
     number = json_type.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | json_type.startswith("DECIMAL")
-    return F.when(number, finite_or_null(F.try_variant_get(F.col("_v"), path, "float")))
+    return F.when(number, finite_or_null(F.try_variant_get(value, "$", "float")))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -117,11 +117,15 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
 
     Fields map by exact name; a missing field, JSON null or a value of the wrong
     JSON type (text for a number, 1.0 for an integer field, a number for a text
-    field) gives NULL, and extra fields are ignored.
+    field) gives NULL, and extra fields are ignored.  Each field's value is
+    looked up once (emitted by a generator) and then typed.
     """
     parsed = _parsed(messages)
     accepted = parsed.where(_status(parsed).isNull())
-    return accepted.select(*keep, *[_field(j, k).alias(name) for j, name, k, _ in EVENT_FIELDS])
+    values = F.inline(F.array(F.struct(*[F.variant_get(F.col("_v"), f"$.{j}", "variant").alias(name)
+                                         for j, name, _, _ in EVENT_FIELDS])))
+    return (accepted.select(*keep, values)
+            .select(*keep, *[_typed(name, k).alias(name) for _, name, k, _ in EVENT_FIELDS]))
 
 
 def enrich_events(events: DataFrame) -> DataFrame:
