@@ -74,3 +74,20 @@ def test_document_keys_keep_null_parts_apart(spark):
                                "op_carrier string, year int, month int")
     keys = [r[0] for r in df.select(document_key("op_carrier", "year", "month")).collect()]
     assert len(set(keys)) == 3
+
+
+def test_live_predictions_equal_batch_scoring(spark, tmp_path, sf01):
+    from flightdeck.operators import classifier as CL
+    out = str(tmp_path)
+    model_path = out + "/model"
+    CL.train_label(read_table(spark, sf01, "flight_history"), "is_delay", model_path)
+    log = message_log_from_table(spark, sf01, out)
+    J.await_all([J.start_events(spark, log, out + "/events", out + "/rejects", out + "/ck",
+                                model_path, trigger=J.Trigger(available_now=True))])
+    live = {(r["partition"], r["offset"]): r["predicted_is_delay"]
+            for r in read_appended(spark, out + "/events").collect()}
+    enriched = M.enrich_events(M.decode_messages(read_table(spark, sf01, "flight_messages")))
+    batch = {(r["partition"], r["offset"]): r["prediction"]
+             for r in CL.score(CL.load_model(model_path), enriched).collect()}
+    assert live == batch
+    assert any(v is None for v in live.values()) and any(v == 1 for v in live.values())
