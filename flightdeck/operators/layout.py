@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
+def spread_narrow(df: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has cores.
 
     Row-wise parsing (CSV lines, JSON messages) is the costly part of cleaning
     and decoding; an input stored as one small file would otherwise be parsed
     by a single task.  Large inputs already come in many partitions and are
-    left as they are, so this never adds a shuffle at scale.
+    left as they are, so this never adds a shuffle at scale.  Hashing on the
+    row's key columns spreads rows evenly and deterministically, without the
+    sort a round-robin spread needs to be repeatable.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df

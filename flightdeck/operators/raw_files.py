@@ -141,7 +141,8 @@ class RawFiles:
         self.lines = lines
         self.headers = file_headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
         self.header_rows = self.headers.count()
-        self.annotated = annotate_lines(spread_narrow(lines), self.headers, self.header_rows)
+        self.annotated = annotate_lines(spread_narrow(lines, "file_name", "line_no"), self.headers,
+                                        self.header_rows)
 
     def file_checks(self) -> DataFrame:
         return raw_file_checks(self.lines, self.headers, self.annotated)

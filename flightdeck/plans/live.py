@@ -34,7 +34,7 @@ def message_log_from_table(spark: SparkSession, folder: str, out: str,
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_narrow(read_table(spark, folder, "flight_messages"))
+    return spread_narrow(read_table(spark, folder, "flight_messages"), "partition", "offset")
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
