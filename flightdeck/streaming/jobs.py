@@ -15,6 +15,7 @@ asked for explicitly.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -28,6 +29,8 @@ from flightdeck.operators import messages as M
 from flightdeck.sources import message_log as ML
 from flightdeck.streaming.sinks import BatchFolderSink, IndexBatchSink
 
+LOG = logging.getLogger("flightdeck.live")
+
 EVENT_TRIGGER = "30 seconds"
 STATS_TRIGGER = "60 seconds"
 STATS_KEYS = ["op_carrier", "year", "month"]
@@ -60,12 +63,18 @@ class EventBatchWriter:
         self.model = model
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Observation
+
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.rejects(M.message_rejects(batch), batch_id)
+            refused, written = Observation(f"rejects-{batch_id}"), Observation(f"events-{batch_id}")
+            rows = F.count(F.lit(1)).alias("rows")
+            self.rejects(M.message_rejects(batch).observe(refused, rows), batch_id)
             enriched = M.enrich_events(M.decode_messages(batch))
-            self.events(scored_events(enriched, self.model).select(*M.ENRICHED_NAMES,
-                                                                   "predicted_is_delay"), batch_id)
+            events = scored_events(enriched, self.model).select(*M.ENRICHED_NAMES, "predicted_is_delay")
+            self.events(events.observe(written, rows), batch_id)
+            LOG.info("micro-batch %d: %d events written, %d messages refused", batch_id,
+                     written.get["rows"], refused.get["rows"])
         finally:
             batch.unpersist()
 
