@@ -143,3 +143,43 @@ def test_late_messages_follow_append_dates(spark, sf01):
     got = {(r["op_carrier"], r["year"], r["month"]): (r["messages"], r["late_messages"])
            for r in M.late_messages_by_month(msgs).collect()}
     assert got == want
+
+
+def test_generated_messages_decode_like_strict_python_json(spark):
+    import json
+    import random
+
+    rng = random.Random(11)
+    # Made-up message bodies: random field values of every JSON type, missing
+    # and extra fields, and some bodies cut short or garbled.
+    choices = [lambda: rng.randint(-5, 5), lambda: rng.randint(2**31, 2**33), lambda: rng.random() * 100,
+               lambda: round(rng.uniform(-50, 50), 2), lambda: "2024-12-%d" % rng.randint(1, 31),
+               lambda: "n/a", lambda: None, lambda: True, lambda: [1], lambda: {"x": 1}]
+    bodies = []
+    for _ in range(300):
+        obj = {}
+        for j, _, _, _ in EVENT_FIELDS:
+            if rng.random() < 0.85:
+                obj[j] = rng.choice(choices)()
+        if rng.random() < 0.2:
+            obj["EXTRA"] = 1
+        text = json.dumps(obj)
+        cut = rng.random()
+        if cut < 0.1:
+            text = text[: rng.randint(0, len(text))]
+        elif cut < 0.15:
+            text = text + " x"
+        bodies.append(text.encode("utf-8"))
+    df = spark.createDataFrame([(None, b, "t", 0, i, None) for i, b in enumerate(bodies)],
+                               "key binary, value binary, topic string, partition int, "
+                               "offset long, timestamp timestamp")
+    want_ok, want_bad = [], []
+    for i, b in enumerate(bodies):
+        reason, values = brute.decode(b)
+        (want_ok if reason is None else want_bad).append(
+            (0, i, *values) if reason is None else (0, i, reason))
+    from .conftest import _norm
+    normalized = sorted((tuple(_norm(v) for v in r) for r in want_ok), key=repr)
+    assert rows_of(M.decode_messages(df)) == normalized
+    assert rows_of(M.message_rejects(df).select("partition", "offset", "reason")) == \
+        sorted(want_bad, key=repr)
