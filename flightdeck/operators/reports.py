@@ -186,3 +186,44 @@ SELECT op_carrier, origin, dest, count(*) AS flights,
        count(*) FILTER (WHERE cancelled = 1) / count(*) * 100.0 AS canc_perc
 FROM flight_history GROUP BY op_carrier, origin, dest
 """
+
+
+# Delay-cause columns, minutes by cause for arrivals 15 or more minutes late.
+DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay",
+                "late_aircraft_delay"]
+
+
+def cancellations_by_code(flights: DataFrame) -> DataFrame:
+    """Cancelled flights per carrier and cancellation code (A carrier, B weather, C air system,
+    D security; NULL where no code was given)."""
+    return (flights.where(F.col("cancelled") == 1)
+            .groupBy("op_carrier", "cancellation_code")
+            .agg(F.count(F.lit(1)).alias("cancelled_flights")))
+
+
+def delay_cause_minutes(flights: DataFrame) -> DataFrame:
+    """Total delay minutes by cause per carrier, year and month, with the flights that carry a cause."""
+    any_cause = F.lit(False)
+    for c in DELAY_CAUSES:
+        any_cause = any_cause | F.col(c).isNotNull()
+    return flights.groupBy("op_carrier", "year", "month").agg(
+        F.count_if(any_cause).alias("flights_with_cause"),
+        *[F.sum(F.col(c).cast("double")).alias(f"{c}_minutes") for c in DELAY_CAUSES])
+
+
+CANCELLATIONS_BY_CODE_SQL = """
+SELECT op_carrier, cancellation_code, count(*) AS cancelled_flights
+FROM flight_history WHERE cancelled = 1 GROUP BY op_carrier, cancellation_code
+"""
+DELAY_CAUSE_MINUTES_SQL = """
+SELECT op_carrier, year, month,
+       count(*) FILTER (WHERE carrier_delay IS NOT NULL OR weather_delay IS NOT NULL
+                        OR nas_delay IS NOT NULL OR security_delay IS NOT NULL
+                        OR late_aircraft_delay IS NOT NULL) AS flights_with_cause,
+       sum(CAST(carrier_delay AS DOUBLE)) AS carrier_delay_minutes,
+       sum(CAST(weather_delay AS DOUBLE)) AS weather_delay_minutes,
+       sum(CAST(nas_delay AS DOUBLE)) AS nas_delay_minutes,
+       sum(CAST(security_delay AS DOUBLE)) AS security_delay_minutes,
+       sum(CAST(late_aircraft_delay AS DOUBLE)) AS late_aircraft_delay_minutes
+FROM flight_history GROUP BY op_carrier, year, month
+"""

@@ -136,3 +136,13 @@ def nightly_refresh_and_publish(spark: SparkSession, folder: str) -> DataFrame:
 def route_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """Flights, mean delays and cancellation share per carrier and route."""
     return R.route_delay_by_carrier(_history(spark, folder))
+
+
+def cancellations_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled flights per carrier and cancellation code."""
+    return R.cancellations_by_code(_history(spark, folder))
+
+
+def delay_cause_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay minutes by cause per carrier, year and month."""
+    return R.delay_cause_minutes(_history(spark, folder))

@@ -37,6 +37,8 @@ CASES = [
     (models.confusion_counts, classifier.CONFUSION_COUNTS_SQL),
     (models.classifier_metrics, classifier.CLASSIFIER_METRICS_SQL),
     (report_plans.route_delay_by_carrier, reports.ROUTE_DELAY_BY_CARRIER_SQL),
+    (report_plans.cancellations_by_code, reports.CANCELLATIONS_BY_CODE_SQL),
+    (report_plans.delay_cause_minutes, reports.DELAY_CAUSE_MINUTES_SQL),
 ]
 
 
