@@ -120,3 +120,44 @@ def test_streaks_equal_a_naive_loop(spark, sf01):
            for r in S.max_delay_streak(delayed).collect()}
     assert got == want
     assert daily.where(F.col("avg_daily_arr_delay").isNull()).count() == 0
+
+
+def test_generated_streaks_equal_a_naive_loop(spark):
+    import random
+
+    rng = random.Random(5)
+    start = day(2022, 12, 1)
+    # Invented flights: random carriers (a NULL one included) on random days
+    # around two New Years, with delays that make some days delayed.
+    rows = []
+    for _ in range(1500):
+        d = start + dt.timedelta(days=rng.randint(0, 430))
+        carrier = rng.choice(["AA", "BB", None, "aa "])
+        delay = rng.choice([None, -10.0, -1.0, 0.0, 1.0, 5.0, 30.0])
+        rows.append((carrier, d, delay))
+    df = streak_input(spark, rows)
+    sums = {}
+    for c, d, a in rows:
+        if a is not None:
+            s, n = sums.get((c, d), (0.0, 0))
+            sums[(c, d)] = (s + a, n + 1)
+    delayed = {}
+    for (c, d), (s, n) in sums.items():
+        if s / n > 0:
+            delayed.setdefault((c, d.year), set()).add(d)
+    want_runs, want_max = {}, {}
+    for (c, y), ds in delayed.items():
+        for d in ds:
+            first = d
+            while first - dt.timedelta(days=1) in ds and (first - dt.timedelta(days=1)).year == y:
+                first -= dt.timedelta(days=1)
+            pos = (d - first).days + 1
+            want_runs[(c, d)] = (y, first, pos)
+            want_max[(c, y)] = max(want_max.get((c, y), 0), pos)
+    got_delayed = S.delayed_days(S.daily_arrival_delay(df))
+    runs = {(r["op_carrier"], r["fl_date"]): (r["year"], r["run_start"], r["day_in_run"])
+            for r in S.delay_streak_days(got_delayed).collect()}
+    assert runs == want_runs
+    got_max = {(r["op_carrier"], r["year"]): r["max_consec_delay_days"]
+               for r in S.max_delay_streak(got_delayed).collect()}
+    assert got_max == want_max
