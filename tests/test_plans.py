@@ -41,3 +41,19 @@ def test_header_summary_is_broadcast_and_lines_split_once(spark, sf001):
     # One split for the data lines (inside a generator) and one for the header lines.
     assert text.count("Generate inline(array(struct(fields") == 1
     assert text.count("regexp_extract_all") == 2
+
+
+def test_checked_join_broadcasts_only_within_its_bound(spark):
+    from flightdeck.operators.joins import join_checked
+
+    big = spark.range(0, 2000).selectExpr("id % 50 AS k", "id")
+    small = spark.range(0, 50).selectExpr("id AS k", "id * 2 AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = join_checked(big, small, "k", "inner", max_rows=100)
+        beyond = join_checked(big, small, "k", "inner", max_rows=10)
+        assert "BroadcastHashJoin" in plan_text(within)
+        assert "BroadcastHashJoin" not in plan_text(beyond)
+        assert sorted(within.collect()) == sorted(beyond.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
