@@ -183,3 +183,20 @@ def test_generated_messages_decode_like_strict_python_json(spark):
     assert rows_of(M.decode_messages(df)) == normalized
     assert rows_of(M.message_rejects(df).select("partition", "offset", "reason")) == \
         sorted(want_bad, key=repr)
+
+
+def test_publishing_to_the_file_log_keeps_headers_and_unique_positions(spark, tmp_path, sf001):
+    from flightdeck.sources import message_log as ML
+
+    raw = RawFiles(read_table(spark, sf001, "raw_csv_lines"))
+    messages, _ = M.encode_messages(raw.raw_rows())
+    log = ML.MessageLog.files(str(tmp_path / "topic"))
+    ML.publish(M.with_source_headers(messages), log, partitions=3)
+    stored = spark.read.parquet(log.path)
+    assert stored.count() == messages.count()
+    assert stored.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    assert stored.where("key IS NULL AND partition <> 0").count() == 0
+    back = stored.select(ML.header_value("file_name").alias("file_name"),
+                         ML.header_value("line_no").cast("long").alias("line_no"), "key", "value")
+    key = lambda r: (r["file_name"], r["line_no"], bytes(r["value"]))
+    assert sorted(map(key, back.collect())) == sorted(map(key, messages.collect()))
