@@ -20,20 +20,24 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
     """One row per text line of the files matching ``paths``, numbered from 1 per file.
 
     The text source ends lines at ``\n``, ``\r\n`` or ``\r`` and drops a UTF-8
-    byte order mark; line cleaning treats both the same way.
+    byte order mark; line cleaning treats both the same way.  ``file_name`` is
+    the base name, which downstream jobs use as the file's identity, so the
+    files of one read should have distinct names.
     """
     text = (spark.read.text(paths)
-            .select(F.col("_metadata.file_name").alias("file_name"),
+            .select(F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_block_start").alias("split_start"),
                     F.monotonically_increasing_id().alias("_id"),
                     F.col("value").alias("line")))
-    splits = text.groupBy("file_name", "split_start").agg(
+    # Lines are numbered per full path, so equal names in different folders stay apart.
+    splits = text.groupBy("_path", "split_start").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
+    earlier = Window.partitionBy("_path").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = join_checked(text, offsets.select("file_name", "split_start", "_first_id", "_before"),
-                            ["file_name", "split_start"], "inner", max_rows=1_000_000)
+    numbered = join_checked(text, offsets.select("_path", "split_start", "_first_id", "_before"),
+                            ["_path", "split_start"], "inner", max_rows=1_000_000)
     return numbered.select(
         "file_name",
         (F.col("_id") - F.col("_first_id") + F.col("_before") + 1).alias("line_no"),
