@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.llm import mixing, packing, secret_scan, simhash, weak_labels
+from flightdeck.llm import ball_tree, languages, mixing, outliers, packing, secret_scan, simhash, weak_labels
 from flightdeck.sources.tables import read_table
 
 
@@ -34,3 +34,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mixing.mixed_sizes(spark, read_table(spark, folder, "documents"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return outliers.judge(spark, read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best partners of every hundredth vector."""
+    return ball_tree.top_k(spark, read_table(spark, folder, "embeddings"), every=100, k=10)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return languages.identify(spark, read_table(spark, folder, "documents"), folds=3, held_out=1)

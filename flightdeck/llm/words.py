@@ -44,3 +44,8 @@ def fold(doc_id: Column, folds: int) -> Column:
 def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage."""
     return materialize(df, spark, name)
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
