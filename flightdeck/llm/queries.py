@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.llm import ball_tree, languages, mixing, outliers, packing, secret_scan, simhash, weak_labels
+from flightdeck.llm import (ball_tree, languages, mixing, outliers, packing, secret_scan, simhash, toxicity,
+                            weak_labels)
 from flightdeck.sources.tables import read_table
 
 
@@ -49,3 +50,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return languages.identify(spark, read_table(spark, folder, "documents"), folds=3, held_out=1)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.toxicity(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
+                             folds=3, held_out=1)
