@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.llm import (ball_tree, languages, mixing, outliers, packing, secret_scan, simhash, toxicity,
+from flightdeck.llm import (ball_tree, languages, mixing, ngram_model, outliers, packing, secret_scan, simhash, toxicity,
                             weak_labels)
 from flightdeck.sources.tables import read_table
 
@@ -56,3 +56,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.toxicity(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
                              folds=3, held_out=1)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    return ngram_model.score_texts(spark, read_table(spark, folder, "documents"), folds=10, held_out=0)
