@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 # One field per match, each match starting at a comma (the line gets one in
 # front, so no match is ever empty and none is skipped): a quoted field,
-# possibly cut off at the end of the line, or an unquoted run up to the next
-# comma.  Possessive quantifiers keep long quoted text from recursing in the
+# possibly cut off at the end of the line or followed by stray text, or an
+# unquoted run up to the next comma.  Possessive quantifiers keep long quoted text from recursing in the
 # regex engine.
-_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 
 
 def clean_line(line: Column) -> Column:
     """Drop a leading byte order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\\x{FEFF}", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\\x{FEFF}", ""), "\r\\z", "")
 
 
 def is_blank(clean: Column) -> Column:
@@ -35,8 +35,13 @@ def split_fields(clean: Column) -> Column:
 
 
 def unquote(token: Column) -> Column:
-    """Remove the quotes around a field and undo doubled quotes; empty becomes NULL."""
-    inner = F.replace(F.regexp_extract(token, r'^"(.*?)"?$', 1), F.lit('""'), F.lit('"'))
+    """Remove the quotes around a field and undo doubled quotes; empty becomes NULL.
+
+    Text between the closing quote and the comma belongs to the value.
+    """
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
+    inner = F.concat(F.replace(F.regexp_extract(token, quoted, 1), F.lit('""'), F.lit('"')),
+                     F.regexp_extract(token, quoted, 2))
     return F.nullif(F.when(token.startswith('"'), inner).otherwise(token), F.lit(""))
 
 

@@ -34,17 +34,18 @@ def linear_svc(label: str) -> LinearSVC:
 
 
 def fit_classifier(train: DataFrame, label: str, path: str | None = None) -> PipelineModel:
-    """Fit the feature stages and the classifier on training rows, save and reload them.
+    """Fit the feature stages and the classifier on the training rows that have a label, and save them.
 
     The pipeline is saved to ``path`` (or a fresh folder below the shared
-    folder) and the saved copy is returned.  A freshly fitted classifier keeps
-    its training summary, which refers to the session; the saved copy has none,
-    so scoring never has to ship the session to executors.
+    folder).  A freshly fitted classifier keeps its training summary, which
+    refers to the session; the returned copy has none, so scoring never has to
+    ship the session to executors.
     """
-    fitted = Pipeline(stages=FT.feature_stages() + [linear_svc(label)]).fit(train)
+    labelled = train.where(F.col(label).isNotNull())
+    fitted = Pipeline(stages=FT.feature_stages() + [linear_svc(label)]).fit(labelled)
     path = path or new_run_folder(train.sparkSession, f"model-{label}")
     save_model(fitted, path)
-    return PipelineModel.load(path)
+    return fitted.copy()
 
 
 def training_guard(rows: DataFrame, label: str) -> DataFrame:
@@ -183,7 +184,7 @@ def train_label(flights: DataFrame, label: str, model_path: str | None = None,
     if not run.trained:
         return run
     run.model = fit_classifier(train, label, model_path)
-    scored = score(run.model, run.test_side())
+    scored = score(run.model, run.test_side().where(F.col(label).isNotNull()))
     metrics = metrics_from_confusion(confusion_counts(scored, label)).first()
     run.accuracy, run.f1 = metrics["accuracy"], metrics["f1"]
     return run

@@ -16,6 +16,7 @@ from flightdeck.functions.values import (calendar_parts, delay_flag, parse_stric
                                          to_flag, to_float)
 from flightdeck.operators.raw_files import RawFiles
 from flightdeck.schema import FLIGHT_COLUMNS, FLIGHT_NAMES, RAW_TO_FLIGHT
+from flightdeck.session import materialize
 from flightdeck.sources.tables import read_flights, write_flights_partitioned
 from pyspark.sql import types as T
 
@@ -105,11 +106,9 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
     """
     from pyspark.sql import Observation
 
-    from pyspark import StorageLevel
-
     raw = RawFiles(lines)
     # The annotated lines feed three outputs; parse them once.
-    raw.annotated = raw.annotated.persist(StorageLevel.MEMORY_AND_DISK)
+    raw.annotated = materialize(raw.annotated, raw.annotated.sparkSession, "parsed-lines")
     checks = raw.file_checks()
     checks.where(~F.col("accepted")).write.mode("overwrite").parquet(rejects_path + "/files")
     rejected_lines = (raw.annotated.where(F.col("accepted") & ~F.col("blank"))
@@ -132,7 +131,6 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
     # The months written, for incremental work downstream (one row per month).
     months = typed_flights(parsed).select("year", "month").distinct().collect()
     counts["months"] = sorted((int(r["year"]), int(r["month"])) for r in months)
-    raw.close()
     return counts
 
 

@@ -73,15 +73,16 @@ def _parsed(messages: DataFrame) -> DataFrame:
     every field read the same parsed value instead of parsing again.
     """
     text = _text()
-    parse = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # In brackets, text after a complete value is an error or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    parse = F.when(F.is_valid_utf8(text) & (F.size(values) == 1), F.get(values, F.lit(0)))
     return messages.select("*", F.inline(F.array(F.struct(text.alias("_text"), parse.alias("_v")))))
 
 
 def _status(parsed: DataFrame) -> Column:
     # Strict JSON (no NaN, single quotes or trailing commas) whose outermost value is
-    # an object; only JSON whitespace may follow the closing brace.
-    is_object = (F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-                 & F.col("_text").rlike(r"\}[ \t\n\r]*$"))
+    # an object.
+    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     return (F.when(F.col("value").isNull(), "null_value")
             .when(~F.is_valid_utf8(F.col("_text")), "not_utf8")
             .when(~F.coalesce(is_object, F.lit(False)), "not_json"))

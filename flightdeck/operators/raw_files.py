@@ -10,15 +10,14 @@ costs no more than its share of tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import text as TX
 from flightdeck.functions.values import is_bad_number, parse_strict_date
 from flightdeck.operators.joins import join_checked
-from flightdeck.operators.layout import spread_narrow
 from flightdeck.schema import FLAG_FIELDS, FLOAT_FIELDS, USED_RAW_FIELDS
+from flightdeck.session import materialize
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -132,26 +131,21 @@ def scan_raw_rows(annotated: DataFrame) -> DataFrame:
 class RawFiles:
     """The header summary and annotated lines of one set of delivered files.
 
-    The header summary is persisted once (one small row per file) so that its
-    row count, which decides whether it is broadcast, and the joins reuse one
-    computation; a lost block is recomputed from the header lines alone.
+    The header summary is written once (one small row per file), so that its row
+    count, which decides whether it is broadcast, and the joins reuse one
+    computation.  It belongs to these files as they were read: a file delivered
+    later is part of the next ``RawFiles``.
     """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        self.headers = file_headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        self.headers = materialize(file_headers(lines), lines.sparkSession, "headers")
         self.header_rows = self.headers.count()
-        self.annotated = annotate_lines(spread_narrow(lines, "file_name", "line_no"), self.headers,
-                                        self.header_rows)
+        self.annotated = annotate_lines(lines, self.headers, self.header_rows)
 
     def file_checks(self) -> DataFrame:
         return raw_file_checks(self.lines, self.headers, self.annotated)
 
-    def close(self) -> None:
-        """Release what this object persisted, once its outputs are written."""
-        self.annotated.unpersist()
-        self.headers.unpersist()
-
     def line_rejects(self) -> DataFrame:
         return raw_line_rejects(self.annotated)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import messages as M
-from flightdeck.operators.layout import spread_narrow
 from flightdeck.operators.raw_files import RawFiles
 from flightdeck.session import ensure_checkpoint_dir, new_run_folder
 from flightdeck.sources import message_log as ML
@@ -34,7 +33,7 @@ def message_log_from_table(spark: SparkSession, folder: str, out: str,
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_narrow(read_table(spark, folder, "flight_messages"), "partition", "offset")
+    return read_table(spark, folder, "flight_messages")
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:

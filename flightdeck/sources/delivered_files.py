@@ -4,7 +4,8 @@ Files are read with Spark's text source, split across tasks like any large
 input.  Line numbers are assigned without funnelling a file through one task:
 within a task, lines of one file split arrive in order, so a line's number is
 its position in the split plus the number of lines in the file's earlier
-splits.  Per-split line counts form a small table (one row per split); a
+splits.  The text is first written to the shared folder with these places, because
+a second scan of the files could be split differently.  Per-split line counts form a small table (one row per split); a
 running sum over each file's splits gives the offsets, which are joined back.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.operators.joins import join_checked
+from flightdeck.session import materialize
 
 
 def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -24,12 +26,11 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
     the base name, which downstream jobs use as the file's identity, so the
     files of one read should have distinct names.
     """
-    text = (spark.read.text(paths)
-            .select(F.col("_metadata.file_path").alias("_path"),
+    text = materialize(spark.read.text(paths).select(F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_block_start").alias("split_start"),
                     F.monotonically_increasing_id().alias("_id"),
-                    F.col("value").alias("line")))
+                    F.col("value").alias("line")), spark, "delivered-text")
     # Lines are numbered per full path, so equal names in different folders stay apart.
     splits = text.groupBy("_path", "split_start").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"))

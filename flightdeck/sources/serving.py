@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INDEX_PREFIX = "flight_batch_analysis_"
+NULL_ID = "__null__"
 
 
 @dataclass
@@ -43,5 +44,5 @@ class ServingSink:
 
 
 def document_id(column: str):
-    """Document id from a key column, with NULL spelled out so that it stays distinct."""
-    return F.when(F.col(column).isNull(), F.lit("null")).otherwise(F.concat(F.lit("v:"), F.col(column)))
+    """The key itself as document id; NULL gets a reserved one."""
+    return F.coalesce(F.col(column), F.lit(NULL_ID))

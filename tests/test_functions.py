@@ -67,3 +67,15 @@ def test_delay_flag_and_percentage(spark):
                     V.percentage(F.col("part"), F.col("whole")).alias("p")).collect()
     assert [r["f"] for r in got] == [0, 0, 1, None]
     assert [r["p"] for r in got] == [25.0, 0.0, None, None]
+
+
+def test_line_separators_inside_values(spark):
+    from flightdeck.functions import text, values
+
+    lines = ['"a\u0085b",1', '"a\rb","x""y"', '"12"5,"cut off', 'a\u2028b,""']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    fields = text.split_fields(F.col("line"))
+    got = [tuple(r) for r in df.select(text.field_at(fields, F.lit(0)), text.field_at(fields, F.lit(1))).collect()]
+    assert got == [("a\u0085b", "1"), ("a\rb", 'x"y'), ("125", "cut off"), ("a\u2028b", None)]
+    numbers = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
+    assert [r[0] for r in numbers.select(values.is_number(F.col("t"))).collect()] == [True, False, False]

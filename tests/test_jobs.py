@@ -30,7 +30,7 @@ def test_publish_twice_leaves_sinks_unchanged(spark, tmp_path):
     assert all(first[INDEX_PREFIX + i] == len(rows) for i, rows in before.items())
     keyed = spark.read.parquet(sink.path("s_delay_total_carrier"))
     ids = {r["_doc_id"] for r in keyed.collect()}
-    assert len(ids) == keyed.count() and "null" in ids
+    assert len(ids) == keyed.count() and "__null__" in ids
 
 
 def test_nightly_publishes_reports_of_the_merged_table(spark, tmp_path, sf001):

@@ -200,3 +200,12 @@ def test_publishing_to_the_file_log_keeps_headers_and_unique_positions(spark, tm
                          ML.header_value("line_no").cast("long").alias("line_no"), "key", "value")
     key = lambda r: (r["file_name"], r["line_no"], bytes(r["value"]))
     assert sorted(map(key, back.collect())) == sorted(map(key, messages.collect()))
+
+
+def test_only_one_whole_object_decodes(spark):
+    # Invented message bodies.
+    bodies = ['{"ORIGIN":"A"}', ' {"ORIGIN":"A"} \n', '{"ORIGIN":"A"}{"ORIGIN":"B"}', '{"ORIGIN":"A"} x}',
+              '{"ORIGIN":"A"},{"ORIGIN":"B"}', '{"ORIGIN":"A","ORIGIN":"B"}', "", "[{}]"]
+    df = spark.createDataFrame([(0, i, None, b.encode()) for i, b in enumerate(bodies)],
+                               "partition int, offset long, key binary, value binary")
+    assert {r["offset"] for r in M.message_rejects(df).collect()} == {2, 3, 4, 6, 7}

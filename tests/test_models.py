@@ -12,7 +12,7 @@ from flightdeck.operators import sampling as SM
 from flightdeck.plans import models
 from flightdeck.sources.tables import read_table
 
-from .conftest import rows_of
+from .conftest import data_dir, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -103,19 +103,21 @@ def test_training_reports_counts_and_reloads(spark, sf01, history):
     assert CL.load_model("/nonexistent/model/path") is None
 
 
-@pytest.mark.parametrize("label", [
-    pytest.param("is_delay", marks=pytest.mark.xfail(
-        reason="the fixed hinge-loss model (L2 0.1) on these features sits at the majority "
-               "baseline; converged fits score the same, just below majority - 0.02",
-        strict=False)),
-    "cancelled",
-])
-def test_hold_out_accuracy_reaches_majority_baseline(spark, history, label):
-    run = CL.train_label(history, label)
+@pytest.mark.parametrize("label", ["is_delay", "cancelled"])
+def test_hold_out_accuracy_reaches_majority_baseline(spark, label):
+    # A fifth of the larger history leaves enough hold-out rows to tell chance from skill.
+    history = read_table(spark, data_dir("sf0.1"), "flight_history")
+    run = CL.train_label(history, label, fraction=0.2)
     counts = [x["count"] for x in run.test_side().groupBy(label).count().collect()]
     assert run.accuracy >= max(counts) / sum(counts) - 0.02
 
 
+def test_rows_without_a_label_are_counted_but_not_learned_from(spark):
+    run = CL.train_label(read_table(spark, data_dir("odd"), "flight_history"), "is_delay", fraction=0.5)
+    assert run.trained and run.train_rows + run.test_rows == run.split.count()
+    assert run.split.where("is_delay IS NULL").count() > 0
+
+
 @pytest.mark.parametrize("rows_of_label,settings", [
     (SM.delay_training_rows, SM.DELAY_SAMPLE), (SM.cancel_training_rows, SM.CANCEL_SAMPLE)])
 def test_sample_counts_per_month_stay_within_four_sigma(spark, history, rows_of_label, settings):

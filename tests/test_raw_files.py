@@ -118,3 +118,16 @@ def test_delivery_reconciliation_adds_up(parsed, scale):
         assert r["lines_dropped"] == dropped
         assert r["rows_kept"] == r["lines_read"] - dropped
         assert r["lines_bad_number"] == sum(1 for x in rejects if x[0] == f and x[5])
+
+
+def test_a_file_delivered_later_in_the_session_is_read(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "raw_csv_lines")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    folder = str(tmp_path / "lines")
+    lines.where(lines.file_name != names[0]).write.parquet(folder)
+    before = RawFiles(spark.read.parquet(folder)).file_checks().count()
+    lines.where(lines.file_name == names[0]).write.mode("append").parquet(folder)
+    checks = RawFiles(spark.read.parquet(folder)).file_checks().collect()
+    assert len(checks) == before + 1
+    whole = {tuple(map(str, r)) for r in RawFiles(lines).file_checks().collect()}
+    assert {tuple(map(str, r)) for r in checks} == whole
