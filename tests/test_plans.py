@@ -38,9 +38,10 @@ def test_header_summary_is_broadcast_and_lines_split_once(spark, sf001):
     df = cleaning.raw_line_rejects(spark, sf001)
     text = plan_text(df)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
-    # One split for the data lines (inside a generator) and one for the header lines.
+    # One split for the data lines (inside a generator); the header lines were
+    # split when their summary was written.
     assert text.count("Generate inline(array(struct(fields") == 1
-    assert text.count("regexp_extract_all") == 2
+    assert text.count("regexp_extract_all") == 1
 
 
 def test_checked_join_broadcasts_only_within_its_bound(spark):
