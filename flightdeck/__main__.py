@@ -70,6 +70,8 @@ def main(argv=None) -> None:
     p.add_argument("--kafka-servers")
     p.add_argument("--topic", default="flight-events")
     p.add_argument("--log-dir", help="file-backed message log instead of Kafka")
+    p.add_argument("--source-option", action="append", default=[],
+                   help="stream source option key=value, such as maxOffsetsPerTrigger=1000000")
     p.add_argument("--model", help="saved delay model")
     p.add_argument("--allow-no-model", action="store_true")
     p.add_argument("--zero-fill", action="store_true")
@@ -99,8 +101,9 @@ def main(argv=None) -> None:
         jobs.train(spark, read_flights(spark, args.table), args.models).show(truncate=False)
     elif args.job == "live":
         from flightdeck.streaming import jobs as live
-        log = (MessageLog.files(args.log_dir, args.topic) if args.log_dir
-               else MessageLog("kafka", args.topic, args.kafka_servers))
+        options = dict(kv.split("=", 1) for kv in args.source_option)
+        log = (MessageLog.files(args.log_dir, args.topic, options) if args.log_dir
+               else MessageLog("kafka", args.topic, args.kafka_servers, options=options))
         index_options = dict(kv.split("=", 1) for kv in args.index_option) if args.index_option else None
         live.await_all(live.run_live(spark, log, args.out, args.model,
                                      allow_no_model=args.allow_no_model, zero_fill=args.zero_fill,

@@ -1,35 +1,25 @@
 """Message and live-stream jobs over ``flight_messages`` and ``raw_csv_lines``.
 
-Stream jobs first lay the stored message table out as a file-backed log (a
-few segment files, read a couple per micro-batch), then drain it with
-``availableNow`` triggers and return what the sinks hold.
+Stream jobs read the stored message table in place as a file-backed log, drain it
+with ``availableNow`` triggers and return what the sinks hold.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import messages as M
 from flightdeck.operators.raw_files import RawFiles
 from flightdeck.session import ensure_checkpoint_dir, new_run_folder
 from flightdeck.sources import message_log as ML
-from flightdeck.sources.tables import read_table
+from flightdeck.sources.tables import read_table, table_path
 from flightdeck.streaming import jobs as J
 from flightdeck.streaming.sinks import read_appended, read_upserted
 
-LOG_SEGMENTS = 4
-FILES_PER_BATCH = 2
-
-
-def message_log_from_table(spark: SparkSession, folder: str, out: str,
-                           segments: int = LOG_SEGMENTS,
-                           files_per_batch: int = FILES_PER_BATCH) -> ML.MessageLog:
-    """Lay the stored ``flight_messages`` out as a file log below ``out``."""
-    log = ML.MessageLog.files(out + "/log", files_per_batch=files_per_batch)
-    ML.append_log_segments(read_table(spark, folder, "flight_messages"), log, segments)
-    return log
+def stored_log(folder: str) -> ML.MessageLog:
+    """The stored ``flight_messages`` as a log that streams can read in place."""
+    return ML.MessageLog.files(table_path(folder, "flight_messages"))
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +44,7 @@ def _start(spark: SparkSession, name: str) -> str:
 def echo_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message passed through the stream unchanged."""
     out = _start(spark, "echo")
-    log = message_log_from_table(spark, folder, out)
+    log = stored_log(folder)
     J.await_all([J.start_echo(spark, log, out + "/echo", out + "/checkpoints/echo",
                               J.Trigger(available_now=True))])
     return spark.read.parquet(out + "/echo")
@@ -63,7 +53,7 @@ def echo_messages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded live messages with date, calendar parts and actual delay flag."""
     out = _start(spark, "enrich")
-    log = message_log_from_table(spark, folder, out)
+    log = stored_log(folder)
     J.await_all([J.start_enriched(spark, log, out + "/enriched", out + "/checkpoints/enriched",
                                   J.Trigger(available_now=True))])
     return spark.read.parquet(out + "/enriched")
@@ -71,10 +61,10 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stats(spark: SparkSession, folder: str, zero_fill: bool) -> DataFrame:
     out = _start(spark, "monthly-stats")
-    log = message_log_from_table(spark, folder, out)
+    log = stored_log(folder)
     J.await_all([J.start_monthly_stats(spark, log, out + "/stats", out + "/checkpoints/stats",
                                        zero_fill=zero_fill, trigger=J.Trigger(available_now=True))])
-    return read_upserted(spark, out + "/stats", J.STATS_KEYS)
+    return read_upserted(spark, out + "/stats")
 
 
 def stream_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +80,7 @@ def stream_monthly_stats_zero_fill(spark: SparkSession, folder: str) -> DataFram
 def _scored(spark: SparkSession, folder: str, model_path: str | None, allow_no_model: bool,
             with_stats: bool) -> DataFrame:
     out = _start(spark, "live")
-    log = message_log_from_table(spark, folder, out)
+    log = stored_log(folder)
     drain = J.Trigger(available_now=True)
     queries = [J.start_events(spark, log, out + "/events", out + "/rejects",
                               out + "/checkpoints/events", model_path,

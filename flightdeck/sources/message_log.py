@@ -14,22 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.schema import MESSAGE_SCHEMA
+from flightdeck.session import path_exists
+
+# Bounds of one micro-batch, so that the first one is not the whole log.  Source options override them.
+BATCH_MESSAGES = 50_000_000
+BATCH_BYTES = 32 << 30
 
 
 @dataclass
 class MessageLog:
-    """Where messages live: ``kind`` is 'kafka' (servers and topic) or 'files' (a folder)."""
+    """Where messages live: ``kind`` is 'kafka' (servers and topic) or 'files' (a folder or file).
+
+    ``options`` go to Spark's stream source, such as ``maxOffsetsPerTrigger`` or
+    ``startingOffsets`` for Kafka and ``maxFilesPerTrigger`` for files.
+    """
     kind: str = "kafka"
     topic: str = "flight-events"
     servers: str | None = None
     path: str | None = None
     options: dict = field(default_factory=dict)
-    # Files per micro-batch for the folder form; Kafka uses maxOffsetsPerTrigger in options.
-    files_per_batch: int | None = None
 
     @staticmethod
-    def files(path: str, topic: str = "flight-events", files_per_batch: int | None = None) -> "MessageLog":
-        return MessageLog(kind="files", topic=topic, path=path, files_per_batch=files_per_batch)
+    def files(path: str, topic: str = "flight-events", options: dict | None = None) -> "MessageLog":
+        return MessageLog(kind="files", topic=topic, path=path, options=options or {})
 
 
 def read_stream(spark: SparkSession, log: MessageLog) -> DataFrame:
@@ -39,14 +46,15 @@ def read_stream(spark: SparkSession, log: MessageLog) -> DataFrame:
                   .option("kafka.bootstrap.servers", log.servers)
                   .option("subscribe", log.topic)
                   .option("startingOffsets", "earliest")
-                  .option("failOnDataLoss", "true"))
+                  .option("failOnDataLoss", "true")
+                  .option("maxOffsetsPerTrigger", str(BATCH_MESSAGES)))
         for k, v in log.options.items():
             reader = reader.option(k, v)
         return reader.load().select(*[F.col(f.name) for f in MESSAGE_SCHEMA.fields])
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if log.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(log.files_per_batch))
-    return reader.parquet(log.path)
+    options = log.options if "maxFilesPerTrigger" in log.options else {"maxBytesPerTrigger": BATCH_BYTES} | log.options
+    # The file source takes a single file only by a pattern; braces around the name match just that name.
+    parent, _, name = log.path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(f"{parent}/{{{name}}}")
 
 
 def read_batch(spark: SparkSession, log: MessageLog) -> DataFrame:
@@ -58,23 +66,26 @@ def read_batch(spark: SparkSession, log: MessageLog) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(log.path)
 
 
-def append_log_segments(messages: DataFrame, log: MessageLog, segments: int) -> None:
-    """Append stored messages (already carrying partition and offset) as ``segments`` files.
-
-    Range partitioning on (partition, offset) gives each file a contiguous
-    stretch of the log, like a broker's segment files.
-    """
+def append_messages(messages: DataFrame, log: MessageLog, messages_per_file: int = 5_000_000) -> None:
+    """Append stored messages, which already carry partition and offset, in files of bounded size."""
     (messages.select(*[F.col(f.name) for f in MESSAGE_SCHEMA.fields])
-     .repartitionByRange(segments, "partition", "offset")
-     .write.mode("append").parquet(log.path))
+     .write.mode("append").option("maxRecordsPerFile", messages_per_file).parquet(log.path))
+
+
+def _next_offset(spark: SparkSession, log: MessageLog) -> int:
+    if not path_exists(spark, log.path):
+        return 0
+    last = spark.read.schema("offset long").parquet(log.path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def publish(messages: DataFrame, log: MessageLog, partitions: int = 1) -> None:
     """Publish keyed messages (``key``, ``value``, optional Kafka-style ``headers``) to the log.
 
     Kafka assigns partitions and offsets itself.  The folder form hashes the key
-    onto ``partitions`` partitions and takes offsets from a per-write increasing
-    id, unique within the write; a NULL key goes to partition 0.
+    onto ``partitions`` partitions and numbers messages on from the log's highest
+    offset, with gaps; a NULL key goes to partition 0.  One job at a time may
+    publish to a folder.
     """
     if log.kind == "kafka":
         cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
@@ -85,7 +96,7 @@ def publish(messages: DataFrame, log: MessageLog, partitions: int = 1) -> None:
         F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
     extra = ["headers"] if "headers" in messages.columns else []
     (messages.select("key", "value", F.lit(log.topic).alias("topic"), part.alias("partition"),
-                     F.monotonically_increasing_id().alias("offset"),
+                     (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, log)).alias("offset"),
                      F.current_timestamp().alias("timestamp"), *extra)
      .write.mode("append").parquet(log.path))
 

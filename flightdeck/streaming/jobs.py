@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import messages as M
 from flightdeck.sources import message_log as ML
-from flightdeck.streaming.sinks import BatchFolderSink, IndexBatchSink
+from flightdeck.streaming.sinks import BatchFolderSink, IndexBatchSink, UpsertFolderSink
 
 LOG = logging.getLogger("flightdeck.live")
 
@@ -123,7 +123,7 @@ def start_monthly_stats(spark: SparkSession, log: ML.MessageLog, stats_path, che
     """Start the running statistics query, upserting changed groups each micro-batch."""
     enriched = M.enrich_events(M.decode_messages(ML.read_stream(spark, log)))
     writer = (M.monthly_stats(enriched, zero_fill).writeStream.outputMode("update")
-              .foreachBatch(_sink(stats_path))
+              .foreachBatch(UpsertFolderSink(stats_path, STATS_KEYS) if isinstance(stats_path, str) else stats_path)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)

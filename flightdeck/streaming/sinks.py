@@ -2,8 +2,9 @@
 
 Each micro-batch is written to its own ``batch_id=N`` folder in overwrite
 mode.  A micro-batch that Spark replays after a failure (same id, same input)
-rewrites the same folder, so nothing is lost or doubled.  An upserted table is
-read back as the newest row per key.
+rewrites the same folder, so nothing is lost or doubled.  For an upserted table
+each folder holds the whole table as of that micro-batch, and readers take the
+newest complete one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.session import delete_own_path, list_names, path_exists
+
 
 class BatchFolderSink:
     """``foreachBatch`` writer: one overwrite per micro-batch id; write errors fail the query."""
@@ -28,17 +31,51 @@ def read_appended(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(path).drop("batch_id")
 
 
-def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of a batch-folder sink written in update mode.
+def _newest_folder(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The complete folder of the highest micro-batch id, or of the highest one below ``before``."""
+    ids = sorted((int(n.partition("=")[2]) for n in list_names(spark, path) if n.startswith("batch_id=")), reverse=True)
+    folders = (f"{path}/batch_id={i}" for i in ids if before is None or i < before)
+    return next((f for f in folders if path_exists(spark, f + "/_SUCCESS")), None)
+
 
-    Grouping keeps NULL key parts as their own groups; ``max_by`` picks the row
-    of the highest micro-batch id.  The result has one row per group, so its
-    size follows the number of groups, not of micro-batches.
+class UpsertFolderSink:
+    """``foreachBatch`` writer that replaces the rows of changed groups and keeps the others.
+
+    Meant for tables of few groups: each micro-batch writes all of them again.
+    Folders that this sink wrote are deleted once ``KEPT`` newer ones exist, which
+    leaves running readers time to finish.
     """
-    df = spark.read.parquet(path)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+
+    KEPT = 5
+
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.written: list[str] = []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        values = [c for c in batch.columns if c not in self.keys]
+        rows = batch.withColumn("_new", F.lit(1))
+        previous = _newest_folder(spark, self.path, before=batch_id)
+        if previous:
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(previous).withColumn("_new", F.lit(0)))
+        # Grouping, unlike a join, keeps NULL key parts as groups of their own.
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        folder = f"{self.path}/batch_id={batch_id}"
+        latest.select(*self.keys, "_row.*").write.mode("overwrite").parquet(folder)
+        if folder not in self.written:
+            self.written.append(folder)
+        while len(self.written) > self.KEPT:
+            delete_own_path(spark, self.written.pop(0))
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of an :class:`UpsertFolderSink`, from its newest complete folder."""
+    folder = _newest_folder(spark, path.rstrip("/"))
+    if folder is None:
+        raise FileNotFoundError(f"no complete micro-batch below {path}")
+    return spark.read.parquet(folder)
 
 
 def document_key(*columns: str):
