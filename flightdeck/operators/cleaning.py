@@ -58,6 +58,16 @@ def dedup_flights(flights: DataFrame) -> DataFrame:
     return flights.dropDuplicates(FLIGHT_NAMES).select(*FLIGHT_NAMES)
 
 
+def distinct_by_date(flights: DataFrame) -> DataFrame:
+    """:func:`dedup_flights` with the result laid out in date ranges.
+
+    Copies of a row share its date, carrier, flight number and origin, so ranges of
+    these hold them together, and the shuffle that brings copies together also
+    gives the tables' file layout.
+    """
+    return dedup_flights(flights.repartitionByRange("fl_date", "op_carrier", "op_carrier_fl_num", "origin"))
+
+
 def cleaning_row_counts(raw: RawFiles) -> DataFrame:
     """Row counts at each cleaning stage, as one row.
 
@@ -101,8 +111,7 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
     Writes the table partitioned by year and month (all of it, or with
     ``months_only`` only the months present in the new rows) and two reject
     outputs: files refused by the header check and problem lines with their text.
-    Returns the stage counts observed while writing and the (year, month)
-    pairs written.
+    Returns the stage counts and the (year, month) pairs written.
     """
     from pyspark.sql import Observation
 
@@ -117,21 +126,24 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
                               "bad_number", "line"))
     rejected_lines.write.mode("overwrite").parquet(rejects_path + "/lines")
 
-    read_obs, written_obs = Observation("lines"), Observation("written")
-    usable = raw.annotated.where(F.col("accepted") & ~F.col("blank")).observe(
-        read_obs,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(~F.col("bad_fields")).alias("rows_parsed"),
-        F.count_if(~F.col("bad_fields") & ~F.col("bad_date")).alias("rows_dated"),
-    )
-    parsed = usable.where(~F.col("bad_fields")).select("file_name", "line_no", *[r for r, _ in RAW_TO_FLIGHT])
-    table = dedup_flights(typed_flights(parsed)).observe(written_obs, F.count(F.lit(1)).alias("rows_written"))
-    write_flights_partitioned(table, table_path, dynamic=months_only)
-    counts = {**read_obs.get, **written_obs.get}
-    # The months written, for incremental work downstream (one row per month).
-    months = typed_flights(parsed).select("year", "month").distinct().collect()
-    counts["months"] = sorted((int(r["year"]), int(r["month"])) for r in months)
-    return counts
+    # One pass over four narrow columns counts the stages and finds the months (one row per month).
+    usable = raw.annotated.where(F.col("accepted") & ~F.col("blank"))
+    date = parse_strict_date(F.col("FlightDate"))
+    months = usable.groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("bad_fields")).alias("parsed")).collect()
+    dated = [m for m in months if m["year"] is not None]
+
+    written = Observation("written")
+    parsed = usable.where(~F.col("bad_fields")).select(*[r for r, _ in RAW_TO_FLIGHT])
+    table = distinct_by_date(typed_flights(parsed)).observe(written, F.count(F.lit(1)).alias("rows_written"))
+    write_flights_partitioned(table, table_path, dynamic=months_only, in_date_ranges=True)
+    return {
+        "lines_read": sum(m["lines"] for m in months),
+        "rows_parsed": sum(m["parsed"] for m in months),
+        "rows_dated": sum(m["lines"] for m in dated),
+        **written.get,
+        "months": sorted((m["year"], m["month"]) for m in dated),
+    }
 
 
 def refresh_months(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str) -> dict:

@@ -28,16 +28,17 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_flights_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
-                              dynamic: bool = False) -> None:
+                              dynamic: bool = False, in_date_ranges: bool = False) -> None:
     """Write flights as Parquet partitioned by year and month.
 
     ``rebalance`` lets adaptive execution cut the write into evenly sized tasks:
     a heavy month is split across several tasks and light ones are merged, so
     neither one task per month nor thousands of tiny files result.  With
-    ``dynamic`` only the months present in ``df`` are replaced.
+    ``dynamic`` only the months present in ``df`` are replaced.  Rows that already
+    lie ``in_date_ranges`` of even size are written where they are.
     """
-    writer = (df.hint("rebalance", "year", "month")
-              .sortWithinPartitions("year", "month", "fl_date", "op_carrier")
+    placed = df if in_date_ranges else df.hint("rebalance", "year", "month")
+    writer = (placed.sortWithinPartitions("year", "month", "fl_date", "op_carrier")
               .write.mode(mode)
               .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
               .partitionBy("year", "month"))

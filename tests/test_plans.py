@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from flightdeck.operators.cleaning import distinct_by_date
 from flightdeck.plans import cleaning, live, models, reports
+from flightdeck.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -25,10 +27,18 @@ def test_no_python_in_plans(spark, sf001, query):
 
 def test_report_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(reports.delay_by_carrier_month(spark, sf001))
-    assert "ReadSchema: struct<op_carrier:string,dep_delay:float" in text or "dep_delay" in text
+    assert "ReadSchema: struct<op_carrier:string,dep_delay:float" in text
     assert "origin_city_name" not in text and "wheels_off" not in text
 
 
+def test_removing_copies_and_laying_out_files_share_one_shuffle(spark, sf001):
+    flights = read_table(spark, sf001, "flight_history")
+    table = distinct_by_date(flights)
+    text = plan_text(table)
+    assert text.count("Exchange ") == 1 and "rangepartitioning(fl_date" in text
+    assert table.count() == flights.distinct().count() < flights.count()
+
+
 def test_training_rows_push_filters_to_the_scan(spark, sf001):
     text = plan_text(models.delay_training_rows(spark, sf001))
     assert "PushedFilters: [IsNotNull(arr_delay)" in text

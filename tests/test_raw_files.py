@@ -78,6 +78,8 @@ def test_prepare_writes_partitioned_table_and_rejects(spark, tmp_path, parsed):
     from flightdeck.sources.tables import read_flights
     written = read_flights(spark, table)
     assert written.count() == counts["rows_written"]
+    stages = C.cleaning_row_counts(raw).first()
+    assert all(stages[k] == counts[k] for k in ("lines_read", "rows_parsed", "rows_dated", "rows_written"))
     assert spark.read.parquet(rejects + "/files").count() == 1
     assert spark.read.parquet(rejects + "/lines").where("line IS NULL").count() == 0
     # A rerun replaces the table rather than adding to it.
