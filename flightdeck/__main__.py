@@ -12,7 +12,7 @@ import argparse
 import json
 
 from flightdeck import jobs
-from flightdeck.session import build_session
+from flightdeck.session import LARGE_CLUSTER_CONF, build_session
 from flightdeck.sources.delivered_files import read_delivered_files
 from flightdeck.sources.message_log import MessageLog
 from flightdeck.sources.serving import ServingSink
@@ -34,6 +34,8 @@ def _sink(args) -> ServingSink:
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="flightdeck")
+    parser.add_argument("--large-cluster", action="store_true",
+                        help="size shuffles and input splits for many terabytes")
     sub = parser.add_subparsers(dest="job", required=True)
 
     def delivered(p):
@@ -81,7 +83,7 @@ def main(argv=None) -> None:
                    help="write events and statistics to serving indexes; connector option key=value")
     args = parser.parse_args(argv)
 
-    spark = build_session(f"flightdeck-{args.job}")
+    spark = build_session(f"flightdeck-{args.job}", conf=LARGE_CLUSTER_CONF if args.large_cluster else None)
     if args.job == "prepare":
         print(json.dumps(jobs.prepare(spark, _lines(spark, args), args.table, args.rejects)))
     elif args.job == "refresh":

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import messages as M
 from flightdeck.operators.raw_files import RawFiles
-from flightdeck.session import ensure_checkpoint_dir, new_run_folder
+from flightdeck.schema import EVENT_FIELDS
+from flightdeck.session import ensure_checkpoint_dir, materialize, new_run_folder
 from flightdeck.sources import message_log as ML
 from flightdeck.sources.tables import read_table, table_path
 from flightdeck.streaming import jobs as J
@@ -119,7 +120,10 @@ def stream_flights(spark: SparkSession, folder: str) -> DataFrame:
 def _encode(spark: SparkSession, folder: str, zero_fill: bool) -> DataFrame:
     ensure_checkpoint_dir(spark)
     raw = RawFiles(read_table(spark, folder, "raw_csv_lines"))
-    messages, rejects = M.encode_messages(raw.raw_rows(), zero_fill=zero_fill)
+    # Parsed once for both outputs, with only the fields that messages carry or are checked by.
+    fields = sorted({raw_name for *_, raw_name in EVENT_FIELDS} | set(M.ENCODED_NUMBER_FIELDS))
+    rows = materialize(raw.raw_rows().select("file_name", "line_no", *fields), spark, "rows-to-encode")
+    messages, rejects = M.encode_messages(rows, zero_fill=zero_fill)
     out = new_run_folder(spark, "encode")
     rejects.write.mode("overwrite").parquet(out + "/rejects")
     topic = ML.MessageLog.files(out + "/topic")
