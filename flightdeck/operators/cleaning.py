@@ -117,7 +117,7 @@ def prepare_flights(spark: SparkSession, lines: DataFrame, table_path: str, reje
 
     raw = RawFiles(lines)
     # The annotated lines feed three outputs; parse them once.
-    raw.annotated = materialize(raw.annotated, raw.annotated.sparkSession, "parsed-lines")
+    raw.annotated = raw.shapes = materialize(raw.annotated, spark, "parsed-lines")
     checks = raw.file_checks()
     checks.where(~F.col("accepted")).write.mode("overwrite").parquet(rejects_path + "/files")
     rejected_lines = (raw.annotated.where(F.col("accepted") & ~F.col("blank"))

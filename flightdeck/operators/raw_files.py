@@ -29,21 +29,31 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     clean = TX.clean_line(F.col("line"))
     header = lines.where(F.col("line_no") == 1).select("file_name", clean.alias("clean"))
-    header = header.select("file_name", TX.split_fields(F.col("clean")).alias("tokens"))
-    tokens = F.col("tokens")
-    names = F.transform(tokens, TX.unquote)
+    names = F.transform(TX.split_fields(F.col("clean")), TX.unquote)
+    # A one-row generator, so that the 35 lookups below share one list of names.
+    header = header.select("file_name", F.inline(F.array(F.struct(names.alias("names")))))
     used = F.array(*[F.lit(n) for n in USED_RAW_FIELDS])
     missing = F.array_sort(F.array_except(used, F.coalesce(F.col("names"), F.array().cast("array<string>"))))
     positions = F.array(*[
         F.when(F.array_position("names", n) > 0, (F.array_position("names", n) - 1).cast("int"))
         for n in USED_RAW_FIELDS
     ])
-    return (header.select("file_name", names.alias("names"), F.size(tokens).alias("header_fields"))
-            .select("file_name", "header_fields", positions.alias("positions"),
-                    missing.alias("missing_columns"))
+    return (header.select("file_name", F.size("names").alias("header_fields"), positions.alias("positions"),
+                          missing.alias("missing_columns"))
             .withColumn("accepted", F.size("missing_columns") == 0))
 
 
+def line_shapes(lines: DataFrame, headers: DataFrame, header_rows: int | None = None) -> DataFrame:
+    """``blank`` and ``bad_fields`` of every data line, from its field count alone."""
+    data = lines.where(F.col("line_no") > 1).select("file_name", TX.clean_line(F.col("line")).alias("clean"))
+    joined = join_checked(data, headers.select("file_name", "header_fields", "accepted"), "file_name", "left",
+                          small_rows=header_rows)
+    blank = TX.is_blank(F.col("clean"))
+    usable = F.coalesce(F.col("accepted"), F.lit(False)) & ~blank
+    return joined.select("file_name", blank.alias("blank"), F.when(
+        usable, TX.count_fields(F.col("clean")) != F.col("header_fields")).alias("bad_fields"))
+
+
 def annotate_lines(lines: DataFrame, headers: DataFrame, header_rows: int | None = None) -> DataFrame:
     """Data lines (``line_no`` > 1) with their file's header summary and line checks.
 
@@ -93,10 +103,13 @@ def annotate_lines(lines: DataFrame, headers: DataFrame, header_rows: int | None
     return flagged.withColumn("line", F.when(problem, F.col("line")))
 
 
-def raw_file_checks(lines: DataFrame, headers: DataFrame, annotated: DataFrame) -> DataFrame:
-    """One row per file: accepted, missing used columns, data lines and bad field counts."""
+def raw_file_checks(lines: DataFrame, headers: DataFrame, shapes: DataFrame) -> DataFrame:
+    """One row per file: accepted, missing used columns, data lines and bad field counts.
+
+    ``shapes`` holds ``file_name``, ``blank`` and ``bad_fields`` of every data line.
+    """
     files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
-    per_file = (annotated.groupBy("file_name")
+    per_file = (shapes.groupBy("file_name")
                 .agg(F.count_if(~F.col("blank")).alias("data_lines"),
                      F.count_if(F.col("bad_fields")).alias("bad_fields_seen")))
     all_names = F.array(*[F.lit(n) for n in sorted(USED_RAW_FIELDS)])
@@ -141,10 +154,11 @@ class RawFiles:
         self.lines = lines
         self.headers = materialize(file_headers(lines), lines.sparkSession, "headers")
         self.header_rows = self.headers.count()
+        self.shapes = line_shapes(lines, self.headers, self.header_rows)
         self.annotated = annotate_lines(lines, self.headers, self.header_rows)
 
     def file_checks(self) -> DataFrame:
-        return raw_file_checks(self.lines, self.headers, self.annotated)
+        return raw_file_checks(self.lines, self.headers, self.shapes)
 
     def line_rejects(self) -> DataFrame:
         return raw_line_rejects(self.annotated)
