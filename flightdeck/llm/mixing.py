@@ -5,7 +5,7 @@ into blocks of equal size and may be read up to ``max_repeats`` times.  Multiple
 of the golden ratio, taken modulo one, fall into the sources' shares of the mix:
 point ``i`` gives slot ``i`` to a source, and the source's ``r``-th slot takes its
 ``r``-th block.  Any stretch of the schedule so holds the sources close to their
-weights.
+weights, and so do the mixed documents, which are written in the order of slots.
 """
 
 from __future__ import annotations
@@ -91,8 +91,9 @@ def mix(spark: SparkSession, sized: DataFrame, weights: tuple[float, ...] = WEIG
     ``weights`` in turn.  Returns
 
     * the plan: ``slot``, ``row_id``, ``turn`` (how often the stream was read
-      before) and ``words`` taken there from the document's start on or from
-      where the previous slot left it, and
+      before), ``begin`` (the document's place in its source's stream) and
+      ``words`` taken there from the document's start on or from where the
+      previous slot left it, and
     * the sources: ``source``, ``source_size`` and ``target``.
 
     One row per source reaches the driver.
@@ -116,50 +117,66 @@ def mix(spark: SparkSession, sized: DataFrame, weights: tuple[float, ...] = WEIG
         F.least(F.col("at") + F.col("turn") * F.col("source_size") + F.col("size"), end).alias("end"))
     block = F.explode(F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})"))
     blocks = turns.where("begin < end").select("*", block.alias("rank")).select(
-        "row_id", "source_no", "turn", "rank",
+        "row_id", "source_no", "turn", "begin", "rank",
         (F.least("end", (F.col("rank") + 1) * block_words)
          - F.greatest("begin", F.col("rank") * block_words)).alias("words"))
     total = sum(goal)
     slots = math.ceil(total / block_words) + len(sizes)
     order = schedule(spark, [t / total for t in goal], slots) if total else spark.createDataFrame(
         [], "slot long, source_no int, rank long")
-    # A source's last block can come up short by a point or two; it then closes the schedule.
+    # A source can come up short by a point or two; its last blocks then close the schedule, in slots of their own.
+    closing = F.lit(slots) + F.col("rank") * len(sizes) + F.col("source_no")
     plan = blocks.join(order, ["source_no", "rank"], "left").select(
-        F.coalesce("slot", F.lit(slots) + F.col("source_no")).alias("slot"), "row_id", "turn", "words")
+        F.coalesce("slot", closing).alias("slot"), "row_id", "turn", "begin", "words")
     return plan, sources.drop("source_no")
 
 
+def readings(plan: DataFrame) -> DataFrame:
+    """One row for each time a document is read: ``row_id``, ``begin``, ``words`` and the ``slot`` it starts in.
+
+    A source's slots rise with its blocks, so the lowest slot is the first.
+    """
+    return plan.groupBy("row_id", "turn").agg(
+        F.min("slot").alias("slot"), F.first("begin").alias("begin"), F.sum("words").alias("words")).drop("turn")
+
+
 def mixed_sizes(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """How much of every document the mix takes.
+    """How much of every document the mix takes, and where.
 
     Returns one row per row of ``docs``: ``doc_id``, ``size`` (words, 0 for a NULL
-    text), ``source_size``, ``target`` (its source's) and ``taken``.  Repeated
-    rows count each; an empty table gives no rows; other columns are ignored.
+    text), ``source_size``, ``target`` (its source's), ``taken`` and ``slots``,
+    the slot of the schedule in which each reading of it starts.  Repeated rows
+    count each; an empty table gives no rows; other columns are ignored.
     """
     sized = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"),
                                F.col("source").cast("string"), word_count("text").alias("size")), spark, "sizes")
     plan, sources = mix(spark, sized, **options)
-    taken = plan.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    taken = readings(plan).groupBy("row_id").agg(F.sum("words").alias("taken"),
+                                                 F.sort_array(F.collect_list("slot")).alias("slots"))
     return (sized.join(taken, "row_id", "left")
             .join(sources, sized.source.eqNullSafe(sources.source))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    F.coalesce("slots", F.array().cast("array<long>")).alias("slots")))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``.
+    """The documents of the mix in the order of the schedule, with the columns of ``docs``.
 
-    A document comes once for each time the mix reads it.  Where a source's
-    target ends inside a document, its text ends there too.  A document without
-    words stays as it is, once.
+    A document comes once for each time the mix reads it, at the slot in which
+    the reading starts.  Where a source's target ends inside a document, its text
+    ends there too.  A document without words stays as it is, once, before the
+    others.
     """
     rows = stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count("text")}),
                   spark, "mix-input")
     sized = rows.select(F.col("_row").alias("row_id"), "doc_id", "source", F.col("_size").alias("size"))
     plan, _ = mix(spark, sized, **options)
-    reads = plan.groupBy(F.col("row_id").alias("_row"), "turn").agg(F.sum("words").alias("_words"))
+    reads = readings(plan).select(F.col("row_id").alias("_row"), F.col("slot").alias("_slot"),
+                                  F.col("begin").alias("_begin"), F.col("words").alias("_words"))
     start = F.array_join(F.slice(word_array(F.col("text")), 1, F.col("_words").cast("int")), " ")
     text = F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col("text"))
-    mixed = rows.join(reads, "_row", "left").where("_words IS NOT NULL OR _size = 0").withColumn("text", text)
+    mixed = (rows.join(reads, "_row", "left").where("_words IS NOT NULL OR _size = 0")
+             .orderBy("_slot", "_begin", "_row").withColumn("text", text))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.when(F.col("_words") < F.col("_size"), F.length("text"))
                                  .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))

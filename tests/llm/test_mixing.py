@@ -51,6 +51,23 @@ def test_any_stretch_keeps_the_weights(spark):
         assert all(abs(n - s * (i + 1)) < 4 for n, s in zip(seen, shares))
 
 
+def test_any_stretch_of_the_mixed_documents_keeps_the_weights(spark):
+    docs = spark.createDataFrame([(i, "w " * (5 + i % 9), "abc"[i % 3]) for i in range(6000)],
+                                 "doc_id long, text string, source string")
+    sizes = mixing.mixed_sizes(spark, docs, block_words=64).collect()
+    source = {r.doc_id: "abc"[r.doc_id % 3] for r in sizes}
+    goal = {source[r.doc_id]: r.target for r in sizes}
+    seen, order = dict.fromkeys("abc", 0), []
+    for r in mixing.mixed_documents(spark, docs, block_words=64).collect():
+        seen[r.source] += len(r.text.split())
+        order.append(r.doc_id)
+        total = sum(seen.values())
+        assert all(abs(seen[s] - total * goal[s] / sum(goal.values())) < 5 * 64 for s in "abc")
+    first = {r.doc_id: r.slots[0] for r in sizes if r.slots}
+    met = [first[i] for i in dict.fromkeys(order)]
+    assert met == sorted(met) and len(set(met)) > 500
+
+
 def test_mixed_documents_hold_what_was_taken(spark):
     docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in make_rows()],
                                  "doc_id long, text string, source string, n_chars long")
@@ -68,4 +85,4 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mixed_sizes(spark, docs).count() == 0
     blank = spark.createDataFrame([(1, None, None)], docs.schema)
-    assert [tuple(r) for r in mixing.mixed_sizes(spark, blank).collect()] == [(1, 0, 0, 0.0, 0)]
+    assert [tuple(r) for r in mixing.mixed_sizes(spark, blank).collect()] == [(1, 0, 0, 0.0, 0, [])]
