@@ -2,8 +2,8 @@
 
 Hidden words are restored first.  A candidate (``1d10t``, ``s t u p i d``,
 ``loooser``) becomes a lattice: each symbol may stand for some letters, blanks
-and dots between single letters may fall away, and a long repetition may be one
-letter or two.  Viterbi decoding picks the path that a character language model
+and dots between single letters may fall away or part two words, and a long
+repetition may be one letter or two.  Viterbi decoding picks the path that a character language model
 finds likeliest.  The restored text is then scored by words and word beginnings
 that are typical of toxic documents.
 """
@@ -28,10 +28,17 @@ LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "
         "!": "i", "|": "il", "+": "t", "€": "e"}
 LETTER = "[^\\W\\d_]"
 ODD = re.compile("[0-9@$!|+€._*-]|(.)\\1\\1")
+SIGN = f"(?:{LETTER}|[{''.join(LEET)}])"
 CANDIDATES = re.compile(
-    f"(?<![^\\W_])(?:{LETTER}[.*_-]{{1,2}}){{3,}}{LETTER}(?![^\\W_])"  # single letters, set apart
-    f"|(?<![\\w@$!|+€])(?=[\\w@$!|+€]{{3,24}}(?![\\w@$!|+€]))(?:[0-9@$]+{LETTER}|{LETTER}+[0-9@$!|+€]+{LETTER})[\\w@$]*"
-    f"|{LETTER}*({LETTER})\\1\\1{LETTER}*")
+    f"(?<![\\w@$!|+€])(?:{SIGN}[.*_-]{{1,2}}){{3,}}{SIGN}(?![^\\W_])"  # single letters, set apart
+    # Symbols among letters; at the end, some are punctuation.
+    f"|(?<![\\w@$!|+€])(?:[0-9@$!|+€]+{LETTER}|{LETTER}+[0-9@$!|+€]+{LETTER})(?:[\\w@$€]|[!|+]+(?=[\\w@$€]))*"
+    f"|(?<!{LETTER}){LETTER}*({LETTER})\\1\\1{LETTER}*")
+APART = re.compile(f"{SIGN}[.*_-]{{1,2}}(?:{SIGN}[.*_-]{{1,2}})+{SIGN}")
+LAST = re.compile(f"{SIGN}\\W+")
+# Symbols that may also stand between two words, and what that costs before the first one.
+BETWEEN = "!|+"
+SKIPPED = -4.0
 WORDS = re.compile(f"{LETTER}+")
 STEM = 5
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
@@ -64,38 +71,59 @@ class Restorer:
     known: dict[str, str] = field(default_factory=dict)
 
     def _steps(self, hidden: str) -> list[list[str]]:
-        """Alternatives for each place of the lattice."""
+        """Alternatives for each place of the lattice; a blank ends a word."""
         steps = []
+        apart = APART.fullmatch(hidden)
         for run in re.finditer(r"(.)\1*", re.sub(r"[ .*_-]", "", hidden)):
-            letters = LEET.get(run[1], run[1])
+            letters, most = LEET.get(run[1], run[1]), min(len(run[0]), 2)
             once = 1 if len(run[0]) > 2 else len(run[0])
-            steps.append([x * n for x in letters for n in {once, min(len(run[0]), 2)}])
+            options = [x * n for x in letters for n in {once, most}]
+            if apart:
+                if len(run[0]) > 1:  # the same letter may end one word and begin the next
+                    options += [f"{x * n} {x * m}" for x in letters for n in (1, 2) for m in (1, 2) if n + m <= len(run[0])]
+                options += [x + " " for x in options]
+            elif run[1] in BETWEEN:
+                options.append(" ")
+            steps.append(options)
+        if apart:
+            steps[-1] = [x for x in steps[-1] if x[-1] != " "]
         return steps
 
     def decode(self, hidden: str) -> str:
+        if not any(map(str.isalpha, hidden)):
+            return hidden
         if (word := self.known.get(hidden)) is not None:
             return word
-        paths = {(0, 0): (0.0, "")}
+        # Each path is its score and a chain of the options taken, last one first.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for options in [*self._steps(hidden), [""]]:
-            new: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, chain) in paths.items():
                 for option in options:
                     x, y, total = a, b, score
                     for letter in option or "\0":
                         c = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                        total += self.model[x, y, c]
-                        x, y = y, c
+                        if letter == " ":
+                            total += self.model[x, y, 0] if x or y else SKIPPED
+                            x = y = 0
+                        else:
+                            total += self.model[x, y, c]
+                            x, y = y, c
                     if (x, y) not in new or new[x, y][0] < total:
-                        new[x, y] = (total, text + option)
+                        new[x, y] = (total, (option, chain))
             paths = new
-        word = max(paths.values())[1]
-        if len(self.known) < 200_000:
+        chain, parts = max(paths.values(), key=lambda path: path[0])[1], []
+        while chain:
+            parts.append(chain[0])
+            chain = chain[1]
+        word = "".join(reversed(parts)).strip()
+        if len(self.known) < 200_000 and len(hidden) <= 80:
             self.known[hidden] = word
         return word
 
     def word(self, word: str) -> str:
         """A lower-case word with what it hides decoded."""
-        if not ODD.search(word) or len(word) > 80:
+        if not ODD.search(word):
             return word
         return CANDIDATES.sub(lambda m: self.decode(m[0]), word)
 
@@ -105,11 +133,18 @@ class Restorer:
 
 
 def join_letters(words: list[str]) -> list[str]:
-    """Put runs of four or more single characters together with dots, as one word."""
+    """Put runs of four or more single letters, or symbols for them, together with dots, as one word.
+
+    Punctuation may follow the last one.  Runs without any letter stay.
+    """
     single = np.fromiter(map(len, words), np.int64, len(words)) == 1
+    for i in np.flatnonzero(single).tolist():
+        single[i] = words[i].isalpha() or words[i] in LEET
     edges = np.flatnonzero(np.diff(np.r_[False, single, False].astype(np.int8)))
     for low, high in edges.reshape(-1, 2)[::-1].tolist():
-        if high - low >= 4 and all(map(str.isalpha, words[low:high])):
+        if high - low >= 3 and high < len(words) and LAST.fullmatch(words[high]):
+            high += 1
+        if high - low >= 4 and any(map(str.isalpha, words[low:high])):
             words[low:high] = [".".join(words[low:high])]
     return words
 

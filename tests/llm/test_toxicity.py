@@ -29,6 +29,17 @@ def test_hidden_words_are_restored():
     assert restorer.restore("A small hill, 2024 a b") == "a small hill, 2024 a b"
 
 
+def test_hidden_words_part_and_run_on():
+    # Made-up disguises for the test.
+    words = Counter(INSULTS) + Counter(WORDS) + Counter(["a", "you"])
+    restorer = toxicity.Restorer(toxicity.character_model(100 * toxicity.count_characters(words)))
+    for hidden, plain in {"a s t u p i d": "a stupid", "y o u i d i o t!": "you idiot!", "1 d 1 0 t": "idiot",
+                          "$tup!d": "stupid", "you!idiot": "you idiot", "st" + "u" * 200 + "pid": "stupid",
+                          "1 2 3 4 5 1.2.3.4": "1 2 3 4 5 1.2.3.4"}.items():
+        assert restorer.restore(hidden) == plain
+    assert restorer.restore(" ".join("youidiot" * 30)).split().count("idiot") == 30
+
+
 def test_held_out_documents(spark):
     rng = random.Random(3)
     rows, marks = [], []
