@@ -29,7 +29,8 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 # Character classes with the least entropy, in bits, that a window of random characters exceeds.
-CLASSES = (("[0-9]+", 99.0), ("[0-9a-fA-F]+", 2.9), ("[A-Z0-9]+", 3.5), ("[A-Za-z0-9+/_=-]+", 3.9))
+CLASSES = (("[0-9]+", 99.0), ("[0-9a-fA-F]+", 2.9), ("[A-Z0-9]+", 3.5), ("[a-z0-9]+", 3.5),
+           ("[A-Za-z0-9+/_=-]+", 3.9))
 # Words and numbers joined by separators, UUIDs, and alphabets written out.
 _WORD = "(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)"
 ALLOWED = (f"{_WORD}(?:[-_/+=]+{_WORD})*[-_/+=]*",
