@@ -98,19 +98,25 @@ def looks_random(string: Column) -> Column:
     return F.when(allowed, False).otherwise(highest_entropy(string) >= limit)
 
 
+def _covered(span: Column, known: Column) -> Column:
+    """Whether the sorted spans ``known`` together cover all of ``span``."""
+    reach = F.aggregate(known, span.start, lambda at, k: F.when(k.start <= at, F.greatest(at, k.end)).otherwise(at))
+    return reach >= span.end
+
+
 def secret_spans(text: Column) -> Column:
     """All secrets of a text as an array of (start, kind, end), sorted; ``kind`` counts along ``KINDS``.
 
     Places are code points, the end is exclusive.  A string found by entropy
-    alone is listed where no known format overlaps it.
+    is listed unless known formats cover all of it, so spans may overlap.
     """
     text = text_or_empty(text)
     long_value = lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 8
-    known = F.concat(_spans(text, ASSIGN, 0, long_value), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
+    known = F.sort_array(F.concat(_spans(text, ASSIGN, 0, long_value), _spans(text, ACCESS, 1), _spans(text, HEX, 2)))
     random_ones = _spans(text, CANDIDATE, 3, looks_random)
     # One-element arrays bind the two lists, so that each is computed once.
     both = F.transform(F.array(F.struct(known.alias("known"), random_ones.alias("others"))), lambda x: F.concat(
-        x.known, F.filter(x.others, lambda o: ~F.exists(x.known, lambda k: (k.start < o.end) & (o.start < k.end)))))
+        x.known, F.filter(x.others, lambda o: ~_covered(o, x.known))))
     return F.sort_array(F.get(both, 0))
 
 
