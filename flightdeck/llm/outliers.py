@@ -21,8 +21,9 @@ from flightdeck.llm.words import SPACES, let, stored, text_or_empty, word_array
 
 SUBSET = 0.75
 SYMBOLS = "#*$%&|<>"
-# Each transformed statistic with the spread that ordinary texts are allowed in any group.
-FEATURES = (("word_length", 0.08), ("symbols", 0.35), ("repeated_lines", 0.35), ("repeated_words", 0.35))
+# Each transformed statistic with the spread that ordinary texts are allowed in any group.  It is small enough
+# for each statistic to reject a document alone, and keeps good texts with a few repetitions where most have none.
+FEATURES = (("word_length", 0.08), ("symbols", 0.2), ("repeated_lines", 0.2), ("repeated_words", 0.2))
 D = len(FEATURES)
 
 

@@ -52,6 +52,21 @@ def test_outliers_go_and_others_stay(spark):
     assert [got[i].base_failed for i in (900, 901)] == [True, True] and got[902].kept != got[902].base_failed
 
 
+def test_each_statistic_rejects_alone(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"w{k}" for k in rng.sample(range(1000, 10_000), n)]
+    rows = [(i, " ".join(words(200))) for i in range(300)]
+    passage = words(48)
+    rows += [(900, " ".join(w * 2 for w in words(200))),
+             (901, " ".join(w[:-1] + "$" if i % 8 == 0 else w for i, w in enumerate(words(200)))),
+             (902, "\n".join(" ".join(words(7)) + "\nw0000" for _ in range(25))),
+             (903, " ".join(passage + words(52) + passage + words(52)))]
+    docs = spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id long, text string, lang string, source string")
+    got = outliers.judge(spark, docs).where("NOT base_failed").collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id for r in got if not r.kept} == {900, 901, 902, 903}
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b", None, None)] * 2, "doc_id long, text string, lang string, source string")
     assert outliers.judge(spark, docs).count() == 2
