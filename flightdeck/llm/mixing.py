@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdeck.llm.words import stored, word_array, word_count
+from flightdeck.llm.words import free_name, stored, word_array, word_count
 
 WEIGHTS = (3.0, 1.0, 2.0)
 BLOCK_WORDS = 4096
@@ -165,19 +165,20 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFram
     A document comes once for each time the mix reads it, at the slot in which
     the reading starts.  Where a source's target ends inside a document, its text
     ends there too.  A document without words stays as it is, once, before the
-    others.
+    others.  Repeated rows count each, an empty table gives no rows, and further
+    columns of any name are kept.
     """
-    rows = stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count("text")}),
-                  spark, "mix-input")
-    sized = rows.select(F.col("_row").alias("row_id"), "doc_id", "source", F.col("_size").alias("size"))
+    row, size, slot, begin, words = (free_name(c, docs) for c in ("row_id", "row_size", "slot", "begin", "words"))
+    rows = stored(docs.withColumns({row: F.monotonically_increasing_id(), size: word_count("text")}), spark, "mix-input")
+    sized = rows.select(F.col(row).alias("row_id"), "doc_id", "source", F.col(size).alias("size"))
     plan, _ = mix(spark, sized, **options)
-    reads = readings(plan).select(F.col("row_id").alias("_row"), F.col("slot").alias("_slot"),
-                                  F.col("begin").alias("_begin"), F.col("words").alias("_words"))
-    start = F.array_join(F.slice(word_array(F.col("text")), 1, F.col("_words").cast("int")), " ")
-    text = F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col("text"))
-    mixed = (rows.join(reads, "_row", "left").where("_words IS NOT NULL OR _size = 0")
-             .orderBy("_slot", "_begin", "_row").withColumn("text", text))
+    reads = readings(plan).select(F.col("row_id").alias(row), F.col("slot").alias(slot),
+                                  F.col("begin").alias(begin), F.col("words").alias(words))
+    start = F.array_join(F.slice(word_array(F.col("text")), 1, F.col(words).cast("int")), " ")
+    text = F.when(F.col(words) < F.col(size), start).otherwise(F.col("text"))
+    mixed = (rows.join(reads, row, "left").where(F.col(words).isNotNull() | (F.col(size) == 0))
+             .orderBy(slot, begin, row).withColumn("text", text))
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.when(F.col("_words") < F.col("_size"), F.length("text"))
+        mixed = mixed.withColumn("n_chars", F.when(F.col(words) < F.col(size), F.length("text"))
                                  .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)

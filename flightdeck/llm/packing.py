@@ -12,19 +12,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from flightdeck.llm.words import stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Blanks in a row from here on go to the tokenizer library, as the split pattern runs out of stack on them.
+LONG_BLANKS = re.compile(r"\s{50000}")
 CACHED_WORDS = 400_000
 ITEMS_PER_TASK = 50_000
 
@@ -42,6 +46,7 @@ class WordCachedTokenizer:
     """
 
     def __init__(self, path: str):
+        self._path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -58,8 +63,14 @@ class WordCachedTokenizer:
             self._ids[part] = ids
         return ids
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
+
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
+        if len(text) >= 50_000 and LONG_BLANKS.search(text):
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
         if "  " in text:
             return np.array(self._encode(text, allowed_special="all"), np.uint32).tobytes()
         first, *rest = text.split(" ")

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.llm.words import text_or_empty
+from flightdeck.llm.words import free_name, let, text_or_empty
 
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = ("((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?"
@@ -31,9 +31,10 @@ WINDOW = 20
 # Character classes with the least entropy, in bits, that a window of random characters exceeds.
 CLASSES = (("[0-9]+", 99.0), ("[0-9a-fA-F]+", 2.9), ("[A-Z0-9]+", 3.5), ("[a-z0-9]+", 3.5),
            ("[A-Za-z0-9+/_=-]+", 3.9))
-# Words and numbers joined by separators, UUIDs, and alphabets written out.
-_WORD = "(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)"
-ALLOWED = (f"{_WORD}(?:[-_/+=]+{_WORD})*[-_/+=]*",
+# Words and numbers joined by separators, UUIDs, and alphabets written out.  Possessive
+# quantifiers keep long strings from recursing in the regex engine.
+_WORD = "(?:(?:[A-Z]?[a-z]++|[A-Z]++)[0-9]{0,4}+|[0-9]++)"
+ALLOWED = (f"{_WORD}(?:[-_/+=]++{_WORD})*+[-_/+=]*+",
            "[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",
            "(?i).*(?:abcdefghij|0123456789|qwertyuiop).*")
 
@@ -66,8 +67,12 @@ def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``string``."""
+    return let(F.transform(F.split(string, ""), lambda c: F.instr(F.lit(SYMBOLS), c)),
+               lambda codes: _highest_entropy(codes, window))
+
+
+def _highest_entropy(codes: Column, window: int) -> Column:
     weigh = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
-    codes = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
     start = F.struct(F.lit(0).alias("i"), F.array_repeat(F.lit(0), len(SYMBOLS)).alias("counts"),
                      F.lit(0.0).alias("weight"), F.lit(1e9).alias("least"))
 
@@ -142,9 +147,13 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace every secret in ``docs.text`` by ``mask``; columns and all other text stay as they are."""
+    """Replace every secret in ``docs.text`` by ``mask``; columns and all other text stay as they are.
+
+    A NULL or empty text stays as it is.  Repeated rows are treated alike, an
+    empty table gives no rows, and further columns of any name are kept.
+    """
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    text = F.col("text")
+    text, found = F.col("text"), free_name("found", docs)
 
     def step(state: Column, span: Column) -> Column:
         kept = F.substring(text, state.at + 1, span.start - state.at)
@@ -152,9 +161,9 @@ def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
                         F.when(span.start >= state.at, F.concat(state.out, kept, F.lit(mask)))
                         .otherwise(state.out).alias("out"))
 
-    clean = F.aggregate("_found", start, step, lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
-    changed = F.size("_found") > 0
-    out = docs.withColumn("_found", secret_spans(text)).withColumn("text", F.when(changed, clean).otherwise(text))
+    clean = F.aggregate(found, start, step, lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
+    changed = F.size(found) > 0
+    out = docs.withColumn(found, secret_spans(text)).withColumn("text", F.when(changed, clean).otherwise(text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
                              .cast(docs.schema["n_chars"].dataType))

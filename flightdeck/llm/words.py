@@ -49,3 +49,11 @@ def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, with underscores in front as needed to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -86,3 +86,12 @@ def test_empty_tables(spark):
     assert mixing.mixed_sizes(spark, docs).count() == 0
     blank = spark.createDataFrame([(1, None, None)], docs.schema)
     assert [tuple(r) for r in mixing.mixed_sizes(spark, blank).collect()] == [(1, 0, 0, 0.0, 0, [])]
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["row_id", "row_size", "slot", "begin", "words", "_row", "_size", "_slot", "size"]
+    rows = [(i, f"w{i} " * 20, "a", *range(len(names))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    mixed = mixing.mixed_documents(spark, docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[3:] for r in mixed.collect()} == {tuple(range(len(names)))}

@@ -31,6 +31,13 @@ def test_ids_equal_the_library(path):
         assert np.frombuffer(mine(text), np.uint32).tolist() == theirs.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("blank", [" ", "\t", "\n", "\u3000"])
+def test_very_long_blanks(path, blank):
+    text = "a" + blank * 1_000_000 + "b" + blank * 49_999 + " c"
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing.load_tokenizer(path)(text), np.uint32).tolist() == ids
+
+
 def test_best_fit_is_whole_and_tight():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 100, 2000)
