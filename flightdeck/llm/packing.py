@@ -15,7 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,36 +43,40 @@ class WordCachedTokenizer:
     The split pattern never joins what a single space separates, so a text's ids
     are the ids of its space-led parts, one after the other.  Texts with two
     spaces in a row are encoded in one go, as there the pattern looks ahead.
+    Without ``specials``, the names of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str):
-        self._path = path
+    def __init__(self, path: str, specials: bool = True):
+        self._path, self._specials = path, specials
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
-        self._encode = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                         special_tokens=special).encode
+        encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._encode = partial(encoding.encode, allowed_special="all") if specials else encoding.encode_ordinary
+        self.token_bytes = {i: token for token, i in ranks.items()} | {i: name.encode() for name, i in special.items()}
         self._ids: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
-        ids = np.array(self._encode(part, allowed_special="all"), np.uint32).tobytes()
+        ids = np.array(self._encode(part), np.uint32).tobytes()
         if len(part) < 40 and len(self._ids) < CACHED_WORDS:
             self._ids[part] = ids
         return ids
 
     @cached_property
     def _library(self) -> Tokenizer:
-        return Tokenizer.from_file(self._path)
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.encode_special_tokens = not self._specials
+        return tokenizer
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
         if len(text) >= 50_000 and LONG_BLANKS.search(text):
             return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
         if "  " in text:
-            return np.array(self._encode(text, allowed_special="all"), np.uint32).tobytes()
+            return np.array(self._encode(text), np.uint32).tobytes()
         first, *rest = text.split(" ")
         get, new = self._ids.get, self._part
         out = [new(first)] if first else []
@@ -94,8 +98,8 @@ def _byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(path: str) -> WordCachedTokenizer:
-    return WordCachedTokenizer(path)
+def load_tokenizer(path: str, specials: bool = True) -> WordCachedTokenizer:
+    return WordCachedTokenizer(path, specials)
 
 
 def cut(ids: np.ndarray, size: int) -> list[tuple[int, int]]:

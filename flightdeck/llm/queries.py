@@ -6,9 +6,10 @@ Every function takes the session and a folder of ``<name>.parquet`` tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightdeck.llm import (ball_tree, languages, mixing, ngram_model, outliers, packing, secret_scan, simhash, toxicity,
-                            weak_labels)
+from flightdeck.llm import (ball_tree, languages, mixing, ngram_model, outliers, packing, passages, secret_scan, simhash,
+                            token_alignment, toxicity, weak_labels)
 from flightdeck.sources.tables import read_table
 
 
@@ -61,3 +62,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model of nine tenths of them."""
     return ngram_model.score_texts(spark, read_table(spark, folder, "documents"), folds=10, held_out=0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return token_alignment.align_documents(spark, read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds, as a digest."""
+    kept = passages.without_repeats(spark, read_table(spark, folder, "documents"), size=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
