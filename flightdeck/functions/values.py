@@ -11,6 +11,8 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A live-event date: four-digit year, one- or two-digit month and day.
 LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# A time of day written hhmm.
+CLOCK_PATTERN = r"^(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
 # Day numbers count from this date.
 DAY_NUMBER_EPOCH = "1900-01-01"
 
@@ -73,3 +75,8 @@ def day_number(date: Column) -> Column:
 def finite_or_null(value: Column) -> Column:
     """NULL for NaN and infinite floats, which no message field may carry."""
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
+def clock_hour(text: Column) -> Column:
+    """Hour (0 to 23) of a time written ``hhmm``; ``2400`` is midnight, anything else NULL."""
+    return F.when(text == "2400", 0).when(text.rlike(CLOCK_PATTERN), F.substring(text, 1, 2).cast("int"))

@@ -217,3 +217,22 @@ SELECT CAST(sum(label_n) AS BIGINT) AS rows, sum(tp) / sum(label_n) AS accuracy,
          / sum(label_n) AS f1
 FROM f
 """
+
+
+def prediction_outcomes(scored: DataFrame) -> DataFrame:
+    """How predictions of late arrivals turned out, per year and month of the event.
+
+    ``scored`` holds ``predicted_is_delay`` and ``is_delay_actual``.  ``events`` counts
+    all rows; the other columns only ``judged`` ones, which have both.  ``baseline``
+    is the accuracy of always guessing the month's more frequent outcome.
+    """
+    predicted, late = F.col("predicted_is_delay"), F.col("is_delay_actual")
+    counts = scored.groupBy("year", "month").agg(
+        F.count("*").alias("events"), F.count_if(predicted.isNotNull() & late.isNotNull()).alias("judged"),
+        F.count_if(predicted.isNotNull() & (late == 1)).alias("late"),
+        F.count_if((predicted == 1) & (late == 1)).alias("true_alarms"),
+        F.count_if((predicted == 1) & (late == 0)).alias("false_alarms"))
+    share = lambda part: F.try_divide(part.cast("double"), F.col("judged").cast("double"))
+    punctual = F.col("judged") - F.col("late")
+    return counts.withColumns({"accuracy": share(F.col("true_alarms") + punctual - F.col("false_alarms")),
+                               "baseline": share(F.greatest("late", punctual))})

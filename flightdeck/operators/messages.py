@@ -66,33 +66,37 @@ def _text() -> Column:
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+# Plain JSON: no single quotes and no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Messages with their text and one strict JSON parse (``_v``, a variant).
+    """Messages with their text and one strict JSON parse of the event fields (``_json``).
 
-    The parse is emitted by a one-row generator so that the acceptance check and
-    every field read the same parsed value instead of parsing again.
+    The text is read as a member of an object that goes on with a hash of the text.
+    Only a text that is one complete object leads to that hash.  Of a repeated key
+    the last value counts.  The parse is emitted by a one-row generator so that the
+    acceptance check and every field read the same parsed value.
     """
     text = _text()
-    # In brackets, text after a complete value is an error or a second element.
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    parse = F.when(F.is_valid_utf8(text) & (F.size(values) == 1), F.get(values, F.lit(0)))
-    return messages.select("*", F.inline(F.array(F.struct(text.alias("_text"), parse.alias("_v")))))
+    member = F.concat(F.lit('{"event":'), text, F.lit(',"end":"'), _mark(text), F.lit('"}'))
+    fields = ", ".join(f"{name} variant" for name, *_ in EVENT_FIELDS)
+    parse = F.when(F.is_valid_utf8(text), F.from_json(member, f"event struct<{fields}>, end string", _STRICT))
+    return messages.select("*", F.inline(F.array(F.struct(text.alias("_text"), parse.alias("_json")))))
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def _status(parsed: DataFrame) -> Column:
-    # Strict JSON (no NaN, single quotes or trailing commas) whose outermost value is
-    # an object.
-    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
+    """NULL for a decodable message, else the reason it cannot be decoded."""
+    is_object = F.col("_json.event").isNotNull() & (F.col("_json.end") == _mark(F.col("_text")))
     return (F.when(F.col("value").isNull(), "null_value")
             .when(~F.is_valid_utf8(F.col("_text")), "not_utf8")
             .when(~F.coalesce(is_object, F.lit(False)), "not_json"))
 
 
-def message_status(messages: DataFrame) -> Column:
-    """NULL for a decodable message, else the reason it cannot be decoded (on ``_parsed`` rows)."""
-    return _status(messages)
-
-
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with the reason; key and value unchanged."""
     parsed = _parsed(messages)
@@ -118,15 +122,12 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
 
     Fields map by exact name; a missing field, JSON null or a value of the wrong
     JSON type (text for a number, 1.0 for an integer field, a number for a text
-    field) gives NULL, and extra fields are ignored.  Each field's value is
-    looked up once (emitted by a generator) and then typed.
+    field) gives NULL, and extra fields are ignored.
     """
     parsed = _parsed(messages)
     accepted = parsed.where(_status(parsed).isNull())
-    values = F.inline(F.array(F.struct(*[F.variant_get(F.col("_v"), f"$.{j}", "variant").alias(name)
-                                         for j, name, _, _ in EVENT_FIELDS])))
-    return (accepted.select(*keep, values)
-            .select(*keep, *[_typed(name, k).alias(name) for _, name, k, _ in EVENT_FIELDS]))
+    return (accepted.select(*keep, "_json.event.*")
+            .select(*keep, *[_typed(json_name, k).alias(name) for json_name, name, k, _ in EVENT_FIELDS]))
 
 
 def enrich_events(events: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.functions.values import percentage
+from flightdeck.functions.values import clock_hour, percentage
 
 # Time grains of the reports: all time, year, year and month, day of week.
 GRAINS: dict[str, list[str]] = {
@@ -227,3 +227,68 @@ SELECT op_carrier, year, month,
        sum(CAST(late_aircraft_delay AS DOUBLE)) AS late_aircraft_delay_minutes
 FROM flight_history GROUP BY op_carrier, year, month
 """
+
+
+def delay_hotspots(flights: DataFrame) -> DataFrame:
+    """Flights, mean departure delay and share of late arrivals per origin and scheduled hour of departure.
+
+    ``delay_perc`` is the percentage of flights with a positive arrival delay among
+    those that have one.  A missing or malformed time forms a group of its own.
+    """
+    late, known = F.count_if(F.col("arr_delay") > 0), F.count("arr_delay")
+    return flights.groupBy("origin", clock_hour(F.col("crs_dep_time")).alias("dep_hour")).agg(
+        F.count("*").alias("total_flights"), F.avg("dep_delay").alias("avg_dep_delay"),
+        percentage(late, known).alias("delay_perc"))
+
+
+DELAY_HOTSPOTS_SQL = """
+SELECT origin,
+       CASE WHEN crs_dep_time = '2400' THEN 0
+            WHEN regexp_full_match(crs_dep_time, '([01][0-9]|2[0-3])[0-5][0-9]')
+            THEN CAST(crs_dep_time[1:2] AS INTEGER) END AS dep_hour,
+       count(*) AS total_flights, avg(dep_delay) AS avg_dep_delay,
+       count(*) FILTER (WHERE arr_delay > 0) / nullif(count(arr_delay), 0) * 100.0 AS delay_perc
+FROM flight_history GROUP BY 1, 2
+"""
+
+# Size of a delay sketch: ranks are off by about 0.2 %, and a day's flights of most carriers are kept whole.
+SKETCH_SIZE = 1600
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
+
+
+def daily_delay_sketches(flights: DataFrame) -> DataFrame:
+    """Per carrier and day, the number of ``arrivals`` and a mergeable ``sketch`` of their delays.
+
+    The sketches of any longer period add up to its percentiles, without the
+    flights.  The sketch of a day without arrivals is NULL.
+    """
+    arrivals = F.count("arr_delay")
+    return flights.groupBy("op_carrier", "fl_date", "year", "month").agg(
+        arrivals.alias("arrivals"),
+        F.when(arrivals > 0, F.kll_sketch_agg_float("arr_delay", SKETCH_SIZE)).alias("sketch"))
+
+
+def delay_percentiles(sketches: DataFrame, grain: list[str]) -> DataFrame:
+    """Approximate percentiles of the arrival delay per carrier and ``grain``, from daily sketches."""
+    merged = sketches.groupBy("op_carrier", *grain).agg(
+        F.sum("arrivals").alias("arrivals"), F.kll_merge_agg_float("sketch", SKETCH_SIZE).alias("sketch"))
+    return merged.select("op_carrier", *grain, "arrivals", *[
+        F.when(F.col("arrivals") > 0, F.kll_sketch_get_quantile_float("sketch", F.lit(p))).alias(f"arr_delay_{name}")
+        for name, p in PERCENTILES.items()])
+
+
+def monthly_view(flights: DataFrame, live_stats: DataFrame) -> DataFrame:
+    """Monthly statistics per carrier: of stored flights where these cover the month, else of the live feed.
+
+    A month is covered once any stored flight lies in it, whatever its carrier, so
+    no month mixes both sources.  ``source`` tells which one it is.
+    """
+    batch = flights.groupBy("op_carrier", "year", "month").agg(*_partial_sums())
+    values = {"source": F.lit("batch"), "avg_dep_delay": F.try_divide("dep_delay_sum", F.col("dep_delay_n").cast("double")),
+              "avg_arr_delay": F.try_divide("arr_delay_sum", F.col("arr_delay_n").cast("double")),
+              "total_cancelled": F.col("canc_count"), "total_diverted": F.col("div_count"),
+              "total_distance": F.col("distance_sum")}
+    stored = batch.select("op_carrier", "year", "month", *[c.alias(n) for n, c in values.items()])
+    covered = flights.select("year", "month").distinct()
+    live = live_stats.withColumn("source", F.lit("live")).join(covered, ["year", "month"], "left_anti")
+    return stored.unionByName(live.select(*stored.columns))

@@ -9,14 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import classifier as CL
+from flightdeck.operators import flight_status as FS
 from flightdeck.operators import messages as M
+from flightdeck.operators import reports as R
 from flightdeck.operators.raw_files import RawFiles
+from flightdeck.plans.cleaning import prepare_flights
 from flightdeck.schema import EVENT_FIELDS
 from flightdeck.session import ensure_checkpoint_dir, materialize, new_run_folder
 from flightdeck.sources import message_log as ML
+from flightdeck.sources.serving import ServingSink
 from flightdeck.sources.tables import read_table, table_path
 from flightdeck.streaming import jobs as J
-from flightdeck.streaming.sinks import read_appended, read_upserted
+from flightdeck.streaming.sinks import ChangeFolderSink, read_appended, read_upserted
+
 
 def stored_log(folder: str) -> ML.MessageLog:
     """The stored ``flight_messages`` as a log that streams can read in place."""
@@ -147,3 +152,45 @@ def encode_flight_messages_zero_fill(spark: SparkSession, folder: str) -> DataFr
 def late_messages_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier and flight month: messages and those appended after the month ended."""
     return M.late_messages_by_month(_messages(spark, folder))
+
+
+def _drain_status(spark: SparkSession, folder: str, with_stats: bool) -> str:
+    out = _start(spark, "flight-status")
+    J.await_all([J.start_flight_status(spark, stored_log(folder), out + "/status", out + "/checkpoints/status",
+                                       stats_path=out + "/stats" if with_stats else None,
+                                       trigger=J.Trigger(available_now=True))])
+    return out
+
+
+def live_flight_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per live flight, so that re-sent and corrected messages count once."""
+    return ChangeFolderSink(_drain_status(spark, folder, with_stats=False) + "/status", FS.FLIGHT_KEY).read(spark)
+
+
+def corrected_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Running statistics per carrier and month in which corrections replace what they correct."""
+    return read_upserted(spark, _drain_status(spark, folder, with_stats=True) + "/stats")
+
+
+def reconcile_live_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights of the delivered files against those the live feed reported, per carrier and month.
+
+    The flights on which both disagree are listed in a side output.
+    """
+    compared = materialize(FS.compare_with_files(prepare_flights(spark, folder), live_flight_status(spark, folder)),
+                           spark, "compared-flights")
+    FS.reconciliation_findings(compared).write.parquet(new_run_folder(spark, "reconciliation") + "/findings")
+    return FS.reconciliation(compared)
+
+
+def serving_monthly_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch and live monthly statistics per carrier in one view, published to its own serving index."""
+    view = R.monthly_view(read_table(spark, folder, "flight_history"), stream_monthly_stats(spark, folder))
+    sink = ServingSink("files", new_run_folder(spark, "serving"))
+    sink.write(view, "monthly_view")
+    return spark.read.parquet(sink.path("monthly_view"))
+
+
+def live_prediction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flight month, how often live delay predictions were right, next to always guessing the more frequent outcome."""
+    return CL.prediction_outcomes(stream_scored_events(spark, folder))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightdeck.operators import history_audit as HA
 from flightdeck.operators import reports as R
 from flightdeck.operators import streaks as S
+from flightdeck.session import materialize, new_run_folder
 from flightdeck.sources.tables import read_table
 
 
@@ -146,3 +148,21 @@ def cancellations_by_code(spark: SparkSession, folder: str) -> DataFrame:
 def delay_cause_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Delay minutes by cause per carrier, year and month."""
     return R.delay_cause_minutes(_history(spark, folder))
+
+
+def delay_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Delays per departure airport and scheduled hour."""
+    return R.delay_hotspots(_history(spark, folder))
+
+
+def delay_percentiles_by_carrier_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 95th percentile of the arrival delay per carrier, year and month, from stored daily sketches."""
+    daily = materialize(R.daily_delay_sketches(_history(spark, folder)), spark, "delay-sketches")
+    return R.delay_percentiles(daily, ["year", "month"])
+
+
+def history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that break each consistency rule; the rows themselves are listed in a side output."""
+    rows = materialize(HA.audited(_history(spark, folder)), spark, "audited-flights")
+    HA.broken_rows(rows).write.parquet(new_run_folder(spark, "audit") + "/broken")
+    return HA.audit_report(rows)

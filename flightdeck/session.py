@@ -20,8 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object may repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -105,4 +103,7 @@ LARGE_CLUSTER_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Streams that keep a row per flight outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

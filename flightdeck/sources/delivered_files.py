@@ -22,9 +22,9 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
     """One row per text line of the files matching ``paths``, numbered from 1 per file.
 
     The text source ends lines at ``\n``, ``\r\n`` or ``\r`` and drops a UTF-8
-    byte order mark; line cleaning treats both the same way.  ``file_name`` is
-    the base name, which downstream jobs use as the file's identity, so the
-    files of one read should have distinct names.
+    byte order mark; line cleaning treats both the same way.  ``file_name``
+    identifies a file: it is the base name, or the whole path where files of one
+    read share a base name.
     """
     text = materialize(spark.read.text(paths).select(F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_name").alias("file_name"),
@@ -32,14 +32,17 @@ def read_delivered_files(spark: SparkSession, paths: str | list[str]) -> DataFra
                     F.monotonically_increasing_id().alias("_id"),
                     F.col("value").alias("line")), spark, "delivered-text")
     # Lines are numbered per full path, so equal names in different folders stay apart.
-    splits = text.groupBy("_path", "split_start").agg(
+    splits = text.groupBy("_path", "file_name", "split_start").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("_path").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = join_checked(text, offsets.select("_path", "split_start", "_first_id", "_before"),
+    same_name = Window.partitionBy("file_name")
+    shared = F.min("_path").over(same_name) < F.max("_path").over(same_name)
+    offsets = splits.withColumns({"_before": F.coalesce(F.sum("_lines").over(earlier), F.lit(0)),
+                                  "_name": F.when(shared, F.col("_path")).otherwise(F.col("file_name"))})
+    numbered = join_checked(text, offsets.select("_path", "split_start", "_first_id", "_before", "_name"),
                             ["_path", "split_start"], "inner", max_rows=1_000_000)
     return numbered.select(
-        "file_name",
+        F.col("_name").alias("file_name"),
         (F.col("_id") - F.col("_first_id") + F.col("_before") + 1).alias("line_no"),
         "line")

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.operators import classifier as CL
+from flightdeck.operators import flight_status as FS
 from flightdeck.operators import messages as M
 from flightdeck.sources import message_log as ML
-from flightdeck.streaming.sinks import BatchFolderSink, IndexBatchSink, UpsertFolderSink
+from flightdeck.streaming.sinks import BatchFolderSink, ChangeFolderSink, IndexBatchSink, UpsertFolderSink
 
 LOG = logging.getLogger("flightdeck.live")
 
@@ -135,6 +136,46 @@ def start_monthly_stats(spark: SparkSession, log: ML.MessageLog, stats_path, che
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+class StatusBatchWriter:
+    """Writes the flights that a micro-batch changed and, if asked, the statistics of their carriers' months.
+
+    These are computed anew from all current flights of such a month, so a corrected
+    flight's earlier values drop out, and a replayed micro-batch gives the same rows.
+    """
+
+    def __init__(self, status: ChangeFolderSink, stats: UpsertFolderSink | None = None):
+        self.status = status
+        self.stats = stats
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.status(batch, batch_id)
+        if self.stats is None:
+            return
+        month = {"year": F.year("fl_date_ts"), "month": F.month("fl_date_ts")}
+        written = batch.sparkSession.read.schema(batch.schema).parquet(f"{self.status.path}/changes/batch_id={batch_id}")
+        changed = written.withColumns(month).select(*STATS_KEYS).distinct()
+        current = self.status.read(batch.sparkSession, upto=batch_id)
+        touched = current.withColumns(month).join(changed, STATS_KEYS, "left_semi")
+        self.stats(FS.monthly_status_stats(touched), batch_id)
+
+
+def start_flight_status(spark: SparkSession, log: ML.MessageLog, path: str, checkpoint: str, *,
+                        stats_path: str | None = None, trigger: Trigger | None = None,
+                        name: str | None = None) -> StreamingQuery:
+    """Keep one current row per live flight below ``path`` and, with ``stats_path``, statistics that follow corrections.
+
+    The state holds one row per flight, so clusters should keep it in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    stats = UpsertFolderSink(stats_path, STATS_KEYS) if stats_path else None
+    writer = (FS.flight_status(ML.read_stream(spark, log)).writeStream.outputMode("update")
+              .foreachBatch(StatusBatchWriter(ChangeFolderSink(path, FS.FLIGHT_KEY), stats))
+              .option("checkpointLocation", checkpoint))
+    if name:
+        writer = writer.queryName(name)
+    return (trigger or Trigger(STATS_TRIGGER)).apply(writer).start()
+
+
 def start_echo(spark: SparkSession, log: ML.MessageLog, path: str | None, checkpoint: str,
                trigger: Trigger | None = None, sink_format: str = "parquet") -> StreamingQuery:
     """Pass the raw messages through unchanged, to a Parquet sink (exactly once) or the console."""

@@ -78,6 +78,55 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+class ChangeFolderSink:
+    """``foreachBatch`` writer for tables of many rows: it stores the changed rows of each micro-batch.
+
+    A row replaces the earlier one with the same keys, which must not be NULL.
+    Every ``merge_after`` micro-batches the current rows are written together once, so
+    that readers merge a bounded number of changes.  A replayed micro-batch rewrites
+    its own folders from the ones before it.
+    """
+
+    def __init__(self, path: str, keys: list[str], merge_after: int = 20):
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.merge_after = merge_after
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % self.merge_after == 0:
+            merged = self.read(batch.sparkSession, batch_id, merged_before=batch_id)
+            merged.write.mode("overwrite").parquet(f"{self.path}/merged/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession, upto: int | None = None, merged_before: int | None = None) -> DataFrame:
+        """The current rows, or those after micro-batch ``upto``."""
+        bound = None if upto is None else upto + 1
+        base = _newest_folder(spark, self.path + "/merged", before=bound if merged_before is None else merged_before)
+        start = -1 if base is None else _batch_id(base)
+        changes = [i for i in _complete_ids(spark, self.path + "/changes") if i > start and (upto is None or i <= upto)]
+        folders = [f"{self.path}/changes/batch_id={i}" for i in changes] + ([base] if base else [])
+        if not folders:
+            raise FileNotFoundError(f"no complete micro-batch below {self.path}")
+        stored = spark.read.parquet(*folders)
+        if len(folders) == 1:
+            return stored
+        version = F.regexp_extract(F.col("_metadata.file_path"), "batch_id=([0-9]+)", 1).cast("long")
+        names = stored.columns
+        values = [c for c in names if c not in self.keys]
+        latest = stored.select(*names, version.alias("_version")).groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), "_version").alias("_row"))
+        return latest.select(*self.keys, "_row.*").select(*names)
+
+
+def _batch_id(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _complete_ids(spark: SparkSession, path: str) -> list[int]:
+    ids = [_batch_id(n) for n in list_names(spark, path) if n.startswith("batch_id=")]
+    return sorted(i for i in ids if path_exists(spark, f"{path}/batch_id={i}/_SUCCESS"))
+
+
 def document_key(*columns: str):
     """A document id from key columns; NULL parts are spelled out so that they stay distinct."""
     parts = [F.when(F.col(c).isNull(), F.lit("null")).otherwise(F.concat(F.lit("v:"), F.col(c).cast("string")))

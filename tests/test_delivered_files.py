@@ -26,6 +26,19 @@ def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
     assert got == want
 
 
+def test_equal_names_in_two_folders_stay_apart(spark, tmp_path):
+    # Made-up files that list their columns in different orders.
+    for folder, lines in {"a": ["x,y", "1,2"], "b": ["y,x", "2,1"], "c": ["only"]}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / ("other.csv" if folder == "c" else "same.csv")).write_text("\n".join(lines))
+    rows = read_delivered_files(spark, str(tmp_path / "*" / "*.csv")).collect()
+    files = {}
+    for r in sorted(rows, key=lambda r: r["line_no"]):
+        files.setdefault(r["file_name"], []).append(r["line"])
+    assert files.pop("other.csv") == ["only"]
+    assert {name[-10:]: lines for name, lines in files.items()} == {"a/same.csv": ["x,y", "1,2"], "b/same.csv": ["y,x", "2,1"]}
+
+
 def test_cleaning_files_on_disk_equals_cleaning_the_line_table(spark, tmp_path, sf01):
     import os
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from flightdeck.operators import messages as M
 from flightdeck.operators.raw_files import RawFiles
 from flightdeck.plans import live
-from flightdeck.schema import EVENT_FIELDS, EVENT_NAMES
+from flightdeck.schema import EVENT_FIELDS, EVENT_NAMES, MESSAGE_SCHEMA
 from flightdeck.sources.tables import read_table
 
 from . import brute
@@ -58,6 +59,27 @@ def test_odd_values_decode_as_documented(spark):
     assert got[12]["op_carrier"] == "AA" and got[12]["cancelled"] is None and got[12]["air_time"] is None
 
 
+def test_only_one_whole_object_is_accepted(spark):
+    # Made-up bodies, in a session that leaves the JSON settings at their defaults.
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    tails = ["", " ", "\n", "]", "}", ",", " x", "] x", "}]", '], "end": 1}', '}, "end": "1"}', ", {}", "{}", "//", "null", "\0"]
+    heads = ['{"ORIGIN":"A"}', "{}", '{"ORIGIN":"B","ORIGIN":"A"}', '{"x":[1,{"y":2}],"ORIGIN":"A"}', '{"ORIGIN":"A"', '["A"]', '"A"',
+             '{"ORIGIN":"A",}', "{'ORIGIN':'A'}", '{"ORIGIN":"A","x":NaN}', '{"ORIGIN":"A","x":01}']
+    bodies = [(h + t).encode() for h in heads for t in tails]
+    df = spark.createDataFrame([(None, bytearray(b), "t", 0, i, None) for i, b in enumerate(bodies)], MESSAGE_SCHEMA)
+    got = {r["offset"]: r["origin"] for r in M.decode_messages(df).collect()}
+    decoded = [brute.decode(b) for b in bodies]
+    assert got == {i: values[EVENT_NAMES.index("origin")] for i, (reason, values) in enumerate(decoded) if reason is None}
+    assert {r["offset"] for r in M.message_rejects(df).collect()} == set(range(len(bodies))) - set(got)
+
+
+def test_messages_have_all_fields(spark, sf01):
+    sent, _ = M.encode_messages(RawFiles(read_table(spark, sf01, "raw_csv_lines")).raw_rows())
+    bodies = [json.loads(r.value.decode()) for r in sent.select("value").collect()]
+    assert all(list(b) == [name for name, *_ in EVENT_FIELDS] for b in bodies)
+    assert any(None in b.values() for b in bodies)
+
+
 @pytest.mark.parametrize("zero_fill", [False, True])
 def test_encoding_round_trips_through_decoding(spark, sf01, zero_fill):
     from pyspark.sql import Window
