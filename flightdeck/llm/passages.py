@@ -9,8 +9,8 @@ words, and equal windows name the same one.
    recur are confirmed, and each belongs to the first document that holds it.
    Neighbouring ones form that document's passages.
 3. Passages are dealt to shards.  A shard's passages are cut into blocks of half a
-   window, which become the phrases of an Aho-Corasick automaton over words.
-   Every stretch as long as a window holds a whole block.
+   window, whose first words become the phrases of an Aho-Corasick automaton.
+   Every stretch as long as a window holds a whole block, and so its phrase.
 4. All documents that share an anchor with a shard are streamed through its automaton.
    Around every phrase found, words are compared with the passage to see how far it goes.
 
@@ -35,6 +35,7 @@ from flightdeck.llm.words import stored
 WINDOW = 50
 SHARD_WORDS = 1_000_000
 VISITS = 20_000
+PHRASE_WORDS = 8
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -114,16 +115,23 @@ def _passages(size: int):
     return _per_row(cut, ["doc_id", "codes", "anchors"], [pa.int64(), pa.binary(), pa.list_(pa.int64())])
 
 
+def _letters(codes: np.ndarray) -> str:
+    """Four letters for each word: the automaton searches a node's branches in turn, so they must stay few."""
+    return codes.tobytes().decode("latin-1")
+
+
 class PassageFinder:
     """Finds the passages of other documents in a document's words."""
 
     def __init__(self, passages: list[tuple[int, np.ndarray]], size: int):
-        self.passages, self.size, self.block = passages, size, size // 2
-        places: dict[tuple, list] = {}
+        self.passages, self.size, self.block = passages, size, (block := size // 2)
+        self.phrase = min(PHRASE_WORDS, block)
+        self.letters = [_letters(codes) for _, codes in passages]
+        places: dict[str, list] = {}
         for i, (_, codes) in enumerate(passages):
-            for at in range(0, len(codes) - self.block + 1, self.block):
-                places.setdefault(tuple(codes[at:at + self.block].tolist()), []).append((i, at))
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+            for at in range(0, len(codes) - block + 1, block):
+                places.setdefault(_letters(codes[at:at + self.phrase]), []).append((i, at))
+        self.automaton = ahocorasick.Automaton()
         for phrase, found in places.items():
             self.automaton.add_word(phrase, found)
         if places:
@@ -134,12 +142,20 @@ class PassageFinder:
         spans, seen = [], set()
         if not len(self.automaton) or len(codes) < self.size:
             return spans
-        for end, places in self.automaton.iter(tuple(codes.tolist())):
+        letters, half = _letters(codes), (self.size - self.block + 1) // 2
+        for end, places in self.automaton.iter(letters):
+            if end % 4 != 3:  # letters of several words can look like a phrase
+                continue
             for i, at in places:
                 owner, passage = self.passages[i]
-                shift = end + 1 - self.block - at  # where the passage would begin in the document
+                shift = end // 4 + 1 - self.phrase - at  # where the passage would begin in the document
                 if owner >= doc_id or (i, shift) in seen:
                     continue
+                # A long enough stretch around the block goes on for half of the rest on one side at least.
+                if not any(len(part := self.letters[i][4 * max(a, 0):4 * b]) == 4 * (b - a)
+                           and letters.startswith(part, 4 * (shift + a)) and shift + a >= 0
+                           for a, b in ((at, at + self.block + half), (at - half, at + self.block))):
+                    continue
                 seen.add((i, shift))
                 first, last = max(shift, 0), min(shift + len(passage), len(codes))
                 same = np.r_[False, codes[first:last] == passage[first - shift:last - shift], False]
