@@ -12,7 +12,8 @@ words, and equal windows name the same one.
    window, whose first words become the phrases of an Aho-Corasick automaton.
    Every stretch as long as a window holds a whole block, and so its phrase.
 4. All documents that share an anchor with a shard are streamed through its automaton.
-   Around every phrase found, words are compared with the passage to see how far it goes.
+   The windows around every phrase found are looked up among those of the shard's
+   passages, which tells whose they are however many passages hold the phrase.
 
 A shard that many documents visit is split, and each part builds the automaton anew.
 """
@@ -44,14 +45,19 @@ def word_codes(text: str | None) -> np.ndarray:
     return (word_hashes([(text or "").encode()])[0] >> np.uint64(32)).astype(np.uint32)
 
 
+def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` consecutive words, of which there must be some."""
+    at = np.arange(len(codes) - size + 1)
+    return span_hashes(mixed(codes.astype(np.uint64) + np.uint64(1)), at, at + size).view(np.int64)
+
+
 def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and anchor of every ``size`` consecutive words."""
     n = len(codes) - size + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    words, run = mixed(codes.astype(np.uint64) + np.uint64(1)), -(-2 * size // 5)
-    hashed = lambda width: span_hashes(words, at := np.arange(len(words) - width + 1), at + width)
-    return hashed(size).view(np.int64), sliding_minimum(hashed(run), size - run + 1).view(np.int64)
+    run = -(-2 * size // 5)
+    return run_hashes(codes, size), sliding_minimum(run_hashes(codes, run).view(np.uint64), size - run + 1).view(np.int64)
 
 
 def _per_row(function, names: list[str], kinds: list[pa.DataType]):
@@ -124,44 +130,39 @@ class PassageFinder:
     """Finds the passages of other documents in a document's words."""
 
     def __init__(self, passages: list[tuple[int, np.ndarray]], size: int):
-        self.passages, self.size, self.block = passages, size, (block := size // 2)
-        self.phrase = min(PHRASE_WORDS, block)
-        self.letters = [_letters(codes) for _, codes in passages]
-        places: dict[str, list] = {}
-        for i, (_, codes) in enumerate(passages):
-            for at in range(0, len(codes) - block + 1, block):
-                places.setdefault(_letters(codes[at:at + self.phrase]), []).append((i, at))
+        self.size, self.block = size, size // 2
+        self.phrase = min(PHRASE_WORDS, self.block)
         self.automaton = ahocorasick.Automaton()
-        for phrase, found in places.items():
-            self.automaton.add_word(phrase, found)
-        if places:
+        for _, codes in passages:
+            for at in range(0, len(codes) - self.block + 1, self.block):
+                self.automaton.add_word(_letters(codes[at:at + self.phrase]), True)
+        if passages:
             self.automaton.make_automaton()
+            hashes = [run_hashes(codes, size) for _, codes in passages]
+            owners = np.repeat([owner for owner, _ in passages], [len(h) for h in hashes])
+            # A window has one owner, so its first place among the sorted hashes is enough.
+            self.hashes, first = np.unique(np.concatenate(hashes), return_index=True)
+            self.owners = owners[first]
 
     def find(self, doc_id: int, codes: np.ndarray) -> list[tuple[int, int]]:
         """Stretches of at least ``size`` words that a document with a smaller id holds too."""
-        spans, seen = [], set()
-        if not len(self.automaton) or len(codes) < self.size:
-            return spans
-        letters, half = _letters(codes), (self.size - self.block + 1) // 2
-        for end, places in self.automaton.iter(letters):
-            if end % 4 != 3:  # letters of several words can look like a phrase
-                continue
-            for i, at in places:
-                owner, passage = self.passages[i]
-                shift = end // 4 + 1 - self.phrase - at  # where the passage would begin in the document
-                if owner >= doc_id or (i, shift) in seen:
-                    continue
-                # A long enough stretch around the block goes on for half of the rest on one side at least.
-                if not any(len(part := self.letters[i][4 * max(a, 0):4 * b]) == 4 * (b - a)
-                           and letters.startswith(part, 4 * (shift + a)) and shift + a >= 0
-                           for a, b in ((at, at + self.block + half), (at - half, at + self.block))):
-                    continue
-                seen.add((i, shift))
-                first, last = max(shift, 0), min(shift + len(passage), len(codes))
-                same = np.r_[False, codes[first:last] == passage[first - shift:last - shift], False]
-                edges = np.flatnonzero(same[1:] != same[:-1]) + first
-                spans += [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if b - a >= self.size]
-        return spans
+        n = len(codes) - self.size + 1
+        if not len(self.automaton) or n < 1:
+            return []
+        # Letters of several words can look like a phrase, so only ends of words count.
+        ends = np.array([end for end, _ in self.automaton.iter(_letters(codes)) if end % 4 == 3], np.int64)
+        begin = ends // 4 + 1 - self.phrase
+        near = np.zeros(n + 1, np.int64)  # windows that hold the whole block after a phrase's start
+        np.add.at(near, np.clip(begin + self.block - self.size, 0, n), 1)
+        np.add.at(near, np.clip(begin + 1, 0, n), -1)
+        at = np.flatnonzero(np.cumsum(near)[:n])
+        if not len(at):
+            return []
+        hashes = run_hashes(codes, self.size)[at]
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at = at[(self.hashes[place] == hashes) & (self.owners[place] < doc_id)]
+        runs = np.split(at, np.flatnonzero(np.diff(at) > self.size) + 1) if len(at) else []
+        return [(int(r[0]), int(r[-1]) + self.size) for r in runs]
 
 
 def _visit(size: int):
