@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from flightdeck.llm.packing import load_tokenizer
 from flightdeck.llm.words import stored
 
-PACKET_CHARS = 4_000_000
+PACKET_CHARS = 2_000_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 # ``entries`` are the pairs of one text after the other, as places in ``pairs``.
 PACKET = ("packet long, keys array<binary>, groups array<string>, n_a binary, n_b binary, n_groups binary, "
