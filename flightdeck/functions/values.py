@@ -77,6 +77,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
+def clock_minutes(text: Column) -> Column:
+    """Minutes after midnight of a time written ``hhmm``; ``2400`` is 0, anything malformed NULL."""
+    return clock_hour(text) * 60 + F.substring(text, 3, 2).try_cast("int")
+
+
 def clock_hour(text: Column) -> Column:
     """Hour (0 to 23) of a time written ``hhmm``; ``2400`` is midnight, anything else NULL."""
     return F.when(text == "2400", 0).when(text.rlike(CLOCK_PATTERN), F.substring(text, 1, 2).cast("int"))

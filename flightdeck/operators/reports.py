@@ -188,6 +188,27 @@ FROM flight_history GROUP BY op_carrier, origin, dest
 """
 
 
+def route_delay_by_carrier_month(flights: DataFrame) -> DataFrame:
+    """Flights, mean delays and cancellations per carrier and route for each year and month.
+
+    Every row counts, copies and cancelled flights included; a mean leaves out
+    missing delays and is NULL without any.
+    """
+    total, cancelled = F.count("*"), F.count_if(F.col("cancelled") == 1)
+    return flights.groupBy("op_carrier", "origin", "dest", "year", "month").agg(
+        total.alias("total_flights"), F.avg("dep_delay").alias("avg_dep_delay"), F.avg("arr_delay").alias("avg_arr_delay"),
+        cancelled.alias("canc_count"), percentage(cancelled, total).alias("canc_perc"))
+
+
+ROUTE_DELAY_BY_CARRIER_MONTH_SQL = """
+SELECT op_carrier, origin, dest, year, month, count(*) AS total_flights,
+       avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay,
+       count(*) FILTER (WHERE cancelled = 1) AS canc_count,
+       count(*) FILTER (WHERE cancelled = 1) / count(*) * 100.0 AS canc_perc
+FROM flight_history GROUP BY op_carrier, origin, dest, year, month
+"""
+
+
 # Delay-cause columns, minutes by cause for arrivals 15 or more minutes late.
 DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay",
                 "late_aircraft_delay"]

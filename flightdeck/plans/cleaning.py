@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import cleaning as C
+from flightdeck.operators import refresh_impact as RI
 from flightdeck.operators.raw_files import RawFiles
-from flightdeck.session import ensure_checkpoint_dir, new_run_folder
+from flightdeck.session import ensure_checkpoint_dir, materialize, new_run_folder
 from flightdeck.sources.tables import read_flights, read_table
 
 
@@ -59,6 +60,18 @@ def refresh_flight_months(spark: SparkSession, folder: str) -> DataFrame:
     return read_flights(spark, table)
 
 
+def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights that merging the delivered files would lose, gain or change, per carrier and month.
+
+    The stored history stays as it is.  Lost and changed flights are listed in a
+    side output.
+    """
+    delivered = materialize(C.typed_flights(_raw(spark, folder).raw_rows()), spark, "delivered-flights")
+    compared = materialize(RI.compare_flights(read_table(spark, folder, "flight_history"), delivered), spark, "compared-flights")
+    RI.endangered_flights(compared).write.parquet(new_run_folder(spark, "refresh-impact") + "/flights")
+    return RI.impact_report(compared)
+
+
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: lines read, dropped, flagged and kept."""
     from flightdeck.operators.raw_files import delivery_reconciliation as reconcile

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightdeck.operators import connections as CN
 from flightdeck.operators import history_audit as HA
 from flightdeck.operators import reports as R
 from flightdeck.operators import streaks as S
+from flightdeck.operators.cleaning import dedup_flights
 from flightdeck.session import materialize, new_run_folder
 from flightdeck.sources.tables import read_table
 
@@ -140,6 +142,16 @@ def route_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return R.route_delay_by_carrier(_history(spark, folder))
 
 
+def route_delay_by_carrier_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, mean delays and cancellations per carrier, route, year and month."""
+    return R.route_delay_by_carrier_month(_history(spark, folder))
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned and broken connections per carrier and airport."""
+    return CN.missed_connections(dedup_flights(_history(spark, folder)))
+
+
 def cancellations_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """Cancelled flights per carrier and cancellation code."""
     return R.cancellations_by_code(_history(spark, folder))

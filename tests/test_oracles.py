@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from flightdeck.operators import classifier, cleaning, reports, sampling, streaks
+from flightdeck.operators import classifier, cleaning, connections, reports, sampling, streaks
 from flightdeck.plans import cleaning as clean_plans
 from flightdeck.plans import models
 from flightdeck.plans import reports as report_plans
@@ -37,6 +37,8 @@ CASES = [
     (models.confusion_counts, classifier.CONFUSION_COUNTS_SQL),
     (models.classifier_metrics, classifier.CLASSIFIER_METRICS_SQL),
     (report_plans.route_delay_by_carrier, reports.ROUTE_DELAY_BY_CARRIER_SQL),
+    (report_plans.route_delay_by_carrier_month, reports.ROUTE_DELAY_BY_CARRIER_MONTH_SQL),
+    (report_plans.missed_connections, connections.MISSED_CONNECTIONS_SQL),
     (report_plans.cancellations_by_code, reports.CANCELLATIONS_BY_CODE_SQL),
     (report_plans.delay_cause_minutes, reports.DELAY_CAUSE_MINUTES_SQL),
 ]
