@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import flight_status as FS
+from flightdeck.operators import input_drift as ID
 from flightdeck.operators import messages as M
 from flightdeck.operators import reports as R
+from flightdeck.operators import sampling as SM
 from flightdeck.operators.raw_files import RawFiles
 from flightdeck.plans.cleaning import prepare_flights
 from flightdeck.schema import EVENT_FIELDS
@@ -194,3 +196,16 @@ def serving_monthly_view(spark: SparkSession, folder: str) -> DataFrame:
 def live_prediction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight month, how often live delay predictions were right, next to always guessing the more frequent outcome."""
     return CL.prediction_outcomes(stream_scored_events(spark, folder))
+
+
+def live_delays_against_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live flight's arrival delay next to those of its route's past, to tell unusual delays from everyday ones."""
+    out = _start(spark, "route-delays")
+    J.await_all([J.start_route_delays(spark, stored_log(folder), read_table(spark, folder, "flight_history"),
+                                      out + "/delays", out + "/checkpoints/delays", trigger=J.Trigger(available_now=True))])
+    return J.read_route_delays(spark, out + "/delays")
+
+
+def live_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input of the delay model, how far live flights have moved from those it learned from."""
+    return ID.input_drift(SM.delay_training_rows(read_table(spark, folder, "flight_history")), stream_enrich(spark, folder))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import features as FT
+from flightdeck.operators import retraining as RT
 from flightdeck.operators import sampling as SM
+from flightdeck.plans.cleaning import refresh_flight_months
 from flightdeck.session import ensure_checkpoint_dir, new_run_folder
 from flightdeck.sources.tables import read_table
 
@@ -153,3 +155,9 @@ def classifier_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts of the fixed stand-in predictions."""
     return CL.confusion_counts(CL.stand_in_predictions(delay_training_rows(spark, folder)), "is_delay")
+
+
+def retrain_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered files, retrain the delay model, and serve it if it beats the current one on the newest month."""
+    refreshed = refresh_flight_months(spark, folder)
+    return RT.retrain_delay_model(_history(spark, folder), refreshed, new_run_folder(spark, "served-models") + "/is_delay")

@@ -27,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.operators import classifier as CL
 from flightdeck.operators import flight_status as FS
 from flightdeck.operators import messages as M
+from flightdeck.operators import route_history as RH
+from flightdeck.session import delete_own_path, materialize, new_run_folder
 from flightdeck.sources import message_log as ML
 from flightdeck.streaming.sinks import BatchFolderSink, ChangeFolderSink, IndexBatchSink, UpsertFolderSink
 
@@ -176,6 +178,50 @@ def start_flight_status(spark: SparkSession, log: ML.MessageLog, path: str, chec
     return (trigger or Trigger(STATS_TRIGGER)).apply(writer).start()
 
 
+class RouteDelayWriter:
+    """Compares the flights that a micro-batch changed with the past of their routes.
+
+    A flight that is now cancelled, diverted or without delay is stored with a NULL
+    delay, which hides its earlier row from :func:`read_route_delays`.
+    """
+
+    def __init__(self, sink: ChangeFolderSink, past: DataFrame):
+        self.sink = sink
+        self.past = past
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = new_run_folder(spark, "changed-flights")
+        # Written once, since the comparison reads the changed flights several times.
+        batch.write.parquet(path)
+        changed = spark.read.schema(batch.schema).parquet(path)
+        arrived = RH.with_known_delay(changed)
+        compared = RH.against_past(arrived, self.past)
+        withdrawn = changed.select(*FS.FLIGHT_KEY).join(arrived.select(*FS.FLIGHT_KEY), FS.FLIGHT_KEY, "left_anti")
+        self.sink(compared.unionByName(withdrawn, allowMissingColumns=True), batch_id)
+        delete_own_path(spark, path)
+
+
+def start_route_delays(spark: SparkSession, log: ML.MessageLog, history: DataFrame, path: str, checkpoint: str, *,
+                       trigger: Trigger | None = None, name: str | None = None) -> StreamingQuery:
+    """Keep each live flight's arrival delay below ``path``, next to the past delays of its route.
+
+    The history is counted once, when the query starts.
+    """
+    past = materialize(RH.past_delays(history), spark, "past-delays")
+    writer = (FS.flight_status(ML.read_stream(spark, log)).writeStream.outputMode("update")
+              .foreachBatch(RouteDelayWriter(ChangeFolderSink(path, FS.FLIGHT_KEY), past))
+              .option("checkpointLocation", checkpoint))
+    if name:
+        writer = writer.queryName(name)
+    return (trigger or Trigger(STATS_TRIGGER)).apply(writer).start()
+
+
+def read_route_delays(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows that :func:`start_route_delays` keeps."""
+    return ChangeFolderSink(path, FS.FLIGHT_KEY).read(spark).where("arr_delay IS NOT NULL")
+
+
 def start_echo(spark: SparkSession, log: ML.MessageLog, path: str | None, checkpoint: str,
                trigger: Trigger | None = None, sink_format: str = "parquet") -> StreamingQuery:
     """Pass the raw messages through unchanged, to a Parquet sink (exactly once) or the console."""
