@@ -1,7 +1,7 @@
 """Exact search for the vectors with the highest inner product, by ball trees.
 
 Vectors are dealt into shards of bounded size.  A task builds a ball tree over
-one shard and answers a block of queries.  The inner product with any vector of a
+one shard, once, and all queries pass through it.  The inner product with any vector of a
 ball is at most the one with its centre plus the query's length times the radius,
 so nodes are visited by falling bound until none can beat the query's current
 ``k``-th score.  Every query first searches one shard; the score it reaches there
@@ -11,6 +11,7 @@ is its starting limit in all others.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from flightdeck.llm.words import stored
 
 LEAF = 128
 SHARD_ROWS = 16_384
-QUERY_BLOCK = 2_048
 _NO_LIMIT = -(1 << 62)
 
 
@@ -88,33 +88,52 @@ class BallTree:
         return sorted(best, reverse=True)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy()
-    return flat.reshape(len(column), -1)
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _search_shard(k: int):
-    def search(key, queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, int]] = []
-        if queries.num_rows and rows.num_rows:
-            ids = rows.column("vec_id").to_numpy()
-            tree = BallTree(_matrix(rows.column("vector")))
-            for own, query, limit in zip(queries.column("q_vec_id").to_pylist(), _matrix(queries.column("q_vector")),
-                                         queries.column("q_least").to_pylist()):
-                out += [(own, -minus_id, score) for score, minus_id in tree.search(query, own, ids, k, limit)]
-        columns = list(zip(*out)) or [()] * 3
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+def _search_shards(k: int):
+    """Search sorted rows: the vectors of each shard come first, then the queries that are put to them."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, vectors, ids, tree = None, [], None, None
+        for batch in batches:
+            kinds = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("shard", "width", "asks")], axis=1)
+            cuts = np.flatnonzero(np.any(kinds[1:] != kinds[:-1], axis=1)) + 1
+            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(kinds)]):
+                rows = batch.slice(low, high - low)
+                if rows.num_rows == 0:
+                    continue
+                *shard, asks = kinds[low].tolist()
+                if shard != here:
+                    here, vectors, tree = shard, [], None
+                if not asks:
+                    vectors.append((rows.column("vec_id").to_numpy(), _matrix(rows.column("vector"))))
+                    continue
+                if tree is None and vectors:
+                    ids, tree = np.concatenate([i for i, _ in vectors]), BallTree(np.concatenate([v for _, v in vectors]))
+                    vectors = []
+                if tree is None:
+                    continue
+                out = [(own, -minus_id, score)
+                       for own, query, least in zip(rows.column("vec_id").to_pylist(), _matrix(rows.column("vector")),
+                                                    rows.column("least").to_pylist())
+                       for score, minus_id in tree.search(query, own, ids, k, least)]
+                columns = list(zip(*out)) or [()] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     return search
 
 
 def _searched(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    """Every query against the rows that share its ``shard``, ``block`` and ``width``."""
-    keys = ["shard", "block", "width"]
-    # Both sides stem from one table, so the queries' columns get names of their own.
-    asked = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns])
-    return asked.groupBy(*[f"q_{c}" for c in keys]).cogroup(rows.groupBy(*keys)).applyInArrow(
-        _search_shard(k), "query_id long, vec_id long, score long")
+    """Every query against the rows that share its ``shard`` and ``width``.
+
+    A task holds one shard and one batch of queries at a time, however many queries there are.
+    """
+    columns = ["shard", "width", "asks", "vec_id", "vector", "least"]
+    both = rows.withColumns({"asks": F.lit(False), "least": F.lit(_NO_LIMIT)}).select(*columns).union(
+        queries.withColumn("asks", F.lit(True)).select(*columns))
+    return (both.repartition("shard", "width").sortWithinPartitions("shard", "width", "asks")
+            .mapInArrow(_search_shards(k), "query_id long, vec_id long, score long"))
 
 
 def scaled(vector: Column, scale: int = 1024) -> Column:
@@ -139,12 +158,9 @@ def top_k(spark: SparkSession, vectors: DataFrame, every: int = 100, k: int = 10
     ready = vectors.select(F.col("vec_id").cast("long"), scaled(F.col("embedding")).alias("vector")).where(
         "vec_id IS NOT NULL AND size(vector) > 0").dropDuplicates(["vec_id"]).withColumn("width", F.size("vector"))
     ready = stored(ready, spark, "vectors")
-    counts = ready.agg(F.count("*"), F.count_if(F.col("vec_id") % every == 0)).first()
-    shards, blocks = -(-counts[0] // shard_rows) or 1, -(-counts[1] // QUERY_BLOCK) or 1
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-    rows = ready.select("*", home.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    queries = ready.where(F.col("vec_id") % every == 0).select("*", home.alias("shard"), block.alias("block"))
+    shards = -(-ready.count() // shard_rows) or 1
+    rows = ready.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    queries = rows.where(F.col("vec_id") % every == 0)
     first = stored(_searched(queries.withColumn("least", F.lit(_NO_LIMIT)), rows, k), spark, "first-hits")
     limits = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("n"), F.min("score").alias("kth"))
     others = (queries.join(limits, "vec_id", "left")
