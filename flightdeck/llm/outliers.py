@@ -7,7 +7,8 @@ so that the outliers searched for do not shape the estimate.  Documents far from
 the centre by Mahalanobis distance are rejected.
 
 All of it is DataFrame operations; nothing but one sum per step reaches the
-driver.
+driver.  What is known of each group is a small table, which joins broadcast after
+a check of its rows, so that documents are not shuffled by group.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.words import SPACES, let, stored, text_or_empty, word_array
+from flightdeck.operators.joins import join_checked
 
 SUBSET = 0.75
 SYMBOLS = "#*$%&|<>"
@@ -109,7 +111,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
 
 def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     """Add ``d2``, the squared Mahalanobis distance to the estimate of the row's group."""
-    out = rows.join(estimate, "part", "left")
+    out = join_checked(rows, estimate, "part")
     for i in range(D):
         rest = F.col(f"x{i}") - F.col(f"m{i}") - sum((F.col(f"l{i}{k}") * F.col(f"z{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
@@ -129,8 +131,8 @@ def robust_distances(spark: SparkSession, rows: DataFrame, most_steps: int = 12)
     estimate, before = stored(start, spark, "estimate"), math.inf
     for _ in range(most_steps):
         near = _with_distance(rows, estimate)
-        limit = near.groupBy("part").agg(F.percentile_approx("d2", SUBSET, 1000).alias("limit"))
-        closest = near.join(limit, "part").where("d2 <= limit")
+        limit = stored(near.groupBy("part").agg(F.percentile_approx("d2", SUBSET, 1000).alias("limit")), spark, "limits")
+        closest = join_checked(near, limit, "part", "inner").where("d2 <= limit")
         estimate = stored(_estimate(closest), spark, "estimate")
         size = estimate.agg(F.sum(sum(F.log(f"l{i}{i}") for i in range(D)))).first()[0]
         if size is None or before - size < 1e-3:
@@ -157,11 +159,11 @@ def judge(spark: SparkSession, docs: DataFrame, least_words: int = 50, most_repe
     found = stored(statistics(docs).withColumn("base_failed", failed), spark, "statistics")
     named = found.withColumns({"both": F.to_json(F.struct("lang", "source")), "one": F.to_json(F.struct("lang"))})
     passed = F.count_if(~F.col("base_failed"))
-    large = named.groupBy("both").agg(passed.alias("n_both"))
-    named = named.join(large, "both").withColumn("part", F.when(F.col("n_both") >= least_group, F.col("both"))
+    large = stored(named.groupBy("both").agg(passed.alias("n_both")), spark, "groups")
+    named = join_checked(named, large, "both", "inner").withColumn("part", F.when(F.col("n_both") >= least_group, F.col("both"))
                                                  .otherwise(F.concat(F.lit("rest "), "one")))
-    fits = named.groupBy("part").agg(passed.alias("n_part")).where(F.col("n_part") >= least_group)
-    rows = stored(named.where("NOT base_failed").join(fits, "part").select(
+    fits = stored(named.groupBy("part").agg(passed.alias("n_part")).where(F.col("n_part") >= least_group), spark, "parts")
+    rows = stored(join_checked(named.where("NOT base_failed"), fits, "part", "inner").select(
         "doc_id", "part", *[c.alias(n) for n, c in _transformed().items()]), spark, "vectors")
     far = robust_distances(spark, rows).groupBy("doc_id").agg(F.sqrt(F.max("d2")).alias("distance"))
     return found.join(far, "doc_id", "left").select(
