@@ -204,7 +204,9 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: in
 
     Half of them give the character model and the typical words; the other half
     weighs the evidence.  Only words clearly more frequent in toxic documents
-    reach the driver, and two numbers per document of the second half.
+    reach the driver, and two numbers per document of the second half.  The model is
+    sent to every task, so it keeps at most 5,000 typical words, the strongest ones,
+    and learns its characters from the 20,000 most frequent words of the sample.
     """
     marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long")).agg(
         F.max("toxic").alias("toxic"))

@@ -184,7 +184,8 @@ def fit(spark: SparkSession, docs: DataFrame, sample_docs: int = 8000) -> tuple[
                  pa.array([r[1].tobytes() for r in rows], pa.binary())], ["votes", "slots", "amounts"])
 
     part = min(1.0, sample_docs / counts.sum())
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30)))
+    # Copies of a text are drawn together but count once, so that a frequent text can't outgrow the sample.
+    drawn = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30))).distinct()
     rows = drawn.select(_utf8()).mapInArrow(sample, "votes binary, slots binary, amounts binary").collect()
     rows.sort()
     if not rows:
@@ -208,7 +209,8 @@ def score_text(text: bytes, weights: np.ndarray) -> float:
 def quality_score(spark: SparkSession, docs: DataFrame, **options) -> Column:
     """Learn from ``docs`` and return the score (0 to 1) of its column ``text``.
 
-    A NULL text or one without words scores 0.
+    A NULL text or one without words scores 0.  Repeated rows get equal scores, an
+    empty table gives none, and columns other than ``text`` have no influence.
     """
     fitted = fit(spark, docs, **options)
     weights = spark.sparkContext.broadcast(fitted[1] if fitted else np.zeros(N_FEATURES + 1))
@@ -221,7 +223,10 @@ def quality_score(spark: SparkSession, docs: DataFrame, **options) -> Column:
 
 
 def quality(spark: SparkSession, docs: DataFrame, least: float = 0.5, **options) -> DataFrame:
-    """``doc_id``, ``quality_score`` and ``kept`` (the score is at least ``least``) of every row of ``docs``."""
+    """``doc_id``, ``quality_score`` and ``kept`` (the score is at least ``least``) of every row of ``docs``.
+
+    Odd rows are scored as :func:`quality_score` states; repeated rows stay.
+    """
     scored = docs.select("doc_id", quality_score(spark, docs, **options).alias("quality_score"))
     return scored.withColumn("kept", F.col("quality_score") >= least)
 
