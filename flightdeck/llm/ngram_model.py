@@ -2,11 +2,13 @@
 
 The probability of a word mixes how often it follows the word before it with how
 often it occurs at all.  The more often the earlier word was seen, the more its
-own followers count.  Rare earlier words share one class, so the counts of all
-contexts are a table of bounded size that every task gets.
+own followers count.  Every task gets the counts of the most frequent words, a table
+of bounded size.
 
 The trie is sharded by predicted word, and words of that table, which may be very
-frequent, also by context.  A shard holds a level of words, monotone pointers into
+frequent, also by context.  If only the predicted word is in the table, the pair goes
+to the shard of its context, which counts that word too; if neither is, the pair is
+joined with the counts of both words.  A shard holds a level of words, monotone pointers into
 a level of contexts, and quantised log-probabilities.  Every pair of a document
 travels to its shard once, with the number of its occurrences: there the training
 occurrences are counted, the trie is built, and all pairs are looked up by
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.elias_fano import EliasFano, mapped
@@ -123,9 +125,13 @@ class Vocabulary:
         # Absolute discount; what it takes from seen words is the share of unseen ones.
         self.discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.1
         seen = np.r_[self.counts, max(total - int(counts.sum()), 0)].astype(float)
-        # Weight of the plain word distribution after each context; it falls with the context's count.
         self.context_total = np.maximum(seen, 1.0)
-        self.plain_share = np.where(seen > 0, 1 / (1 + (seen / 20) ** 0.35), 1.0)
+        self.plain_share = self.share(seen)
+
+    @staticmethod
+    def share(counts: np.ndarray) -> np.ndarray:
+        """Weight of the plain word distribution after contexts seen so many times; it falls with the count."""
+        return np.where(counts > 0, 1 / (1 + (counts / 20) ** 0.35), 1.0)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word in the table; its length for words that are not in it."""
@@ -149,16 +155,23 @@ class PairTrie:
     STEP = 1 / 2048
 
     def __init__(self, words: np.ndarray, word_counts: np.ndarray, pair_word: np.ndarray, pair_context: np.ndarray,
-                 pair_counts: np.ndarray, vocabulary: Vocabulary):
-        """Pairs are sorted by word number and context."""
-        plain = vocabulary.plain(word_counts)
-        share = vocabulary.plain_share[pair_context]
-        mixed = (1 - share) * pair_counts / vocabulary.context_total[pair_context] + share * plain[pair_word]
-        self.share_codes = self._code(vocabulary.plain_share)
+                 pair_counts: np.ndarray, vocabulary: Vocabulary, turned: bool = False):
+        """Pairs are sorted by word number and context.
+
+        In a ``turned`` trie ``words`` are the contexts, and each has the places of its followers.
+        """
+        if turned:
+            own, other = vocabulary.share(word_counts), vocabulary.plain(np.r_[vocabulary.counts, 0])
+            share, total = own[pair_word], np.maximum(word_counts, 1)[pair_word]
+        else:
+            own, other = vocabulary.plain(word_counts), vocabulary.plain_share
+            share, total = other[pair_context], vocabulary.context_total[pair_context]
+        mixed = (1 - share) * pair_counts / total + own[pair_word] * other[pair_context]
+        self.other_codes = self._code(other)
         self.words = mapped(words)
         self.pointers = EliasFano(np.r_[0, np.cumsum(np.bincount(pair_word, minlength=len(words)))])
         self.contexts = mapped(pair_context.astype(np.uint16))
-        self.word_codes, self.pair_codes = (mapped(self._code(p)) for p in (plain, mixed))
+        self.word_codes, self.pair_codes = (mapped(self._code(p)) for p in (own, mixed))
 
     def _code(self, p: np.ndarray) -> np.ndarray:
         return np.minimum(np.rint(-np.log10(p) / self.STEP), 65535).astype(np.uint16)
@@ -176,7 +189,7 @@ class PairTrie:
             middle = (low + high) // 2
             less = open_ & (self.contexts[np.minimum(middle, len(self.contexts) - 1)] < contexts)
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        out = self.share_codes[contexts].astype(np.int64) + self.word_codes[at]
+        out = self.other_codes[contexts].astype(np.int64) + self.word_codes[at]
         if len(self.contexts):
             place = np.minimum(low, len(self.contexts) - 1)
             hit = (low < end) & (self.contexts[place] == contexts)
@@ -195,11 +208,12 @@ def _wide(data: bytes, n: int) -> np.ndarray:
 
 
 # ``places`` are the packet's frequent words, by place in the vocabulary, and ``words`` its others, by hash.
-# ``pairs``: how many pairs of each word follow; ``times``: occurrences of each pair in its document.
+# ``before`` are contexts outside the vocabulary, by hash; ``contexts`` has the places of their followers.
+# ``pairs``: how many pairs of each of these follow; ``times``: occurrences of each pair in its document.
 # ``docs``: place of each pair's document in the block, where the first ``learned`` documents are for training.
 # One packet of each block also holds its documents' ids and what is known of them before any shard answers.
 PACKET = {"shard": pa.int32(), "block": pa.int64(), "learned": pa.int32(), "places": pa.binary(), "words": pa.binary(),
-          "pairs": pa.binary(), "times": pa.binary(), "contexts": pa.binary(), "docs": pa.binary(),
+          "before": pa.binary(), "pairs": pa.binary(), "times": pa.binary(), "contexts": pa.binary(), "docs": pa.binary(),
           "doc_ids": pa.list_(pa.int64()), "begun": pa.binary()}
 # Documents of a packet with their scores in steps; those with words outside the vocabulary, with the known
 # ones among these and their part of the base score.
@@ -225,14 +239,18 @@ def _send(vocabulary, shards: int, folds: int, held_out: int):
             known = v.find(words)
             context = np.r_[v.find(np.array([END])), known[:-1]]
             rare = known == len(v.words)
+            turned = ~rare & (context == len(v.words))
             listed = doc[~rare]
             begun = np.array([np.bincount(doc, minlength=len(ids)), np.bincount(listed, minlength=len(ids)),
                               np.bincount(listed, base[known[~rare]], len(ids))], float)
-            key = np.where(rare, words, _mixed(words + context.astype(np.uint64) * _STEP))
+            key = np.where(rare | turned, np.where(turned, np.r_[END, words[:-1]], words),
+                           _mixed(words + context.astype(np.uint64) * _STEP))
             shard = (key % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((doc, context, words, rare, shard))
+            kind = rare + 2 * turned
+            words, context = np.where(turned, key, words), np.where(turned, known, context)
+            order = np.lexsort((doc, context, words, kind, shard))
             same = np.ones(len(order) + 1, bool)  # where another pair or document begins
-            same[1:-1] = np.any([x[order[1:]] != x[order[:-1]] for x in (words, context, doc)], axis=0)
+            same[1:-1] = np.any([x[order[1:]] != x[order[:-1]] for x in (words, context, doc, kind)], axis=0)
             starts = np.flatnonzero(same)
             order, times = order[starts[:-1]], np.diff(starts)
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
@@ -240,10 +258,11 @@ def _send(vocabulary, shards: int, folds: int, held_out: int):
             for s in np.flatnonzero(np.diff(bounds)).tolist():
                 here = slice(bounds[s], bounds[s + 1])
                 part = order[here]
-                starts = np.flatnonzero(np.r_[True, words[part[1:]] != words[part[:-1]], True])
-                first = part[starts[:-1]]
-                rows.append((s, block, len(ids) - int(aside.sum()), known[first][~rare[first]].astype(np.uint16).tobytes(),
-                             words[first][rare[first]].tobytes(), _narrow(np.diff(starts)), _narrow(times[here]),
+                ends = (words[part[1:]] != words[part[:-1]]) | (kind[part[1:]] != kind[part[:-1]])
+                starts = np.flatnonzero(np.r_[True, ends, True])
+                places, others, before = (part[starts[:-1]][kind[part[starts[:-1]]] == k] for k in range(3))
+                rows.append((s, block, len(ids) - int(aside.sum()), known[places].astype(np.uint16).tobytes(),
+                             words[others].tobytes(), words[before].tobytes(), _narrow(np.diff(starts)), _narrow(times[here]),
                              context[part].astype(np.uint16).tobytes(), doc[part].astype(np.uint16).tobytes(),
                              None if rows else ids, None if rows else begun.tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), PACKET.values())], list(PACKET))
@@ -256,8 +275,11 @@ def _answer(vocabulary):
     def answer(table: pa.Table) -> pa.Table:
         v = vocabulary.value
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
-        words = [np.r_[v.words[p], w] for p, w in zip(read("places", np.uint16), read("words", np.uint64))]
-        word = np.concatenate([np.repeat(w, _wide(x.as_buffer(), len(w))) for w, x in zip(words, table["pairs"])])
+        before = read("before", np.uint64)
+        words = [np.r_[v.words[p], w, b] for p, w, b in zip(read("places", np.uint16), read("words", np.uint64), before)]
+        pairs = [_wide(x.as_buffer(), len(w)) for w, x in zip(words, table["pairs"])]
+        word = np.concatenate([np.repeat(w, n) for w, n in zip(words, pairs)])
+        turned = np.concatenate([np.repeat(np.arange(len(n)) >= len(n) - len(b), n) for b, n in zip(before, pairs)])
         docs = read("docs", np.uint16)
         times = np.concatenate([_wide(x.as_buffer(), len(d)) for d, x in zip(docs, table["times"])])
         context = np.concatenate(read("contexts", np.uint16))
@@ -265,17 +287,21 @@ def _answer(vocabulary):
         doc = np.concatenate(docs)
         train = doc < np.repeat(table["learned"].to_numpy(), sizes)
         distinct, number = np.unique(word, return_inverse=True)
-        pairs, place = np.unique(number[train] << 16 | context[train], return_inverse=True)
-        seen = np.bincount(place, times[train], len(pairs)).astype(np.int64)
-        counts = np.bincount(number[train], times[train], len(distinct)).astype(np.int64)
+        learned = train & ~turned
+        counts = np.bincount(number[learned], times[learned], len(distinct)).astype(np.int64)
         place = v.find(distinct)
-        rare = (place == len(v.words))[number]
+        rare = (place == len(v.words))[number] & ~turned
         counts = np.where(place < len(v.words), np.r_[v.counts, 0][place], counts)
-        trie = PairTrie(distinct, counts, pairs >> 16, pairs & 0xFFFF, seen, v)
-        steps = np.empty(len(word))
-        for at in range(0, len(word), LOOKUPS):  # each lookup needs several numbers of working memory
-            part = slice(at, at + LOOKUPS)
-            steps[part] = trie.codes(word[part], context[part])
+        steps = np.zeros(len(word))
+        # Pairs of two words outside the vocabulary only count here; _rare_scores scores them.
+        for role, rows in enumerate((~turned & ~(rare & (context == len(v.words))), turned)):
+            rows, learned = np.flatnonzero(rows), np.flatnonzero(rows & train)
+            pairs, place = np.unique(number[learned] << 16 | context[learned], return_inverse=True)
+            seen = np.bincount(place, times[learned], len(pairs)).astype(np.int64)
+            trie = PairTrie(distinct, counts, pairs >> 16, pairs & 0xFFFF, seen, v, bool(role))
+            for at in range(0, len(rows), LOOKUPS):  # each lookup needs several numbers of working memory
+                part = rows[at:at + LOOKUPS]
+                steps[part] = trie.codes(word[part], context[part])
         packet = np.repeat(np.arange(len(sizes)), sizes) << 16 | doc
 
         def per_packet(rows, values: list[np.ndarray], writers: list) -> list[list[bytes]]:
@@ -310,6 +336,40 @@ def _add_up(table: pa.Table) -> pa.Table:
                      "base_score": base, "score": steps * -PairTrie.STEP})
 
 
+def _rare_scores(docs: DataFrame, counts: DataFrame, vocabulary, folds: int, held_out: int) -> DataFrame:
+    """``doc_id`` and the ``score`` of its pairs of two words that are both outside the vocabulary."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v = vocabulary.value
+        for ids, texts in _chunks(batches):
+            words, doc = tokens(texts)
+            rare = v.find(words) == len(v.words)
+            at = np.flatnonzero(rare & np.r_[v.find(np.array([END])) == len(v.words), rare[:-1]])
+            before, word, doc = np.r_[END, words[:-1]][at], words[at], doc[at]
+            order = np.lexsort((word, before, doc))
+            new = np.ones(len(order) + 1, bool)
+            new[1:-1] = np.any([x[order[1:]] != x[order[:-1]] for x in (before, word, doc)], axis=0)
+            starts = np.flatnonzero(new) if len(order) else np.zeros(1, np.int64)
+            first = order[starts[:-1]]
+            aside = np.array([fold_of(i, folds) == held_out for i in ids])
+            for low in range(0, len(first), LOOKUPS):
+                part = first[low:low + LOOKUPS]
+                times = np.diff(starts[low:low + LOOKUPS + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ids[i] for i in doc[part].tolist()], pa.int64()), pa.array(before[part].view(np.int64)),
+                     pa.array(word[part].view(np.int64)), pa.array(times), pa.array(np.where(aside[doc[part]], 0, times))],
+                    ["doc_id", "before", "word", "times", "learned"])
+
+    v = vocabulary.value
+    rows = docs.mapInArrow(pairs, "doc_id long, before long, word long, times long, learned long")
+    rows = rows.join(counts.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before", "left")
+    rows = rows.withColumn("seen", F.sum("learned").over(Window.partitionBy("before", "word"))).join(counts, "word", "left")
+    before, n = F.coalesce("n_before", F.lit(0)), F.coalesce("n", F.lit(0))
+    share = F.when(before > 0, 1 / (1 + F.pow(before / 20, F.lit(0.35)))).otherwise(1.0)
+    plain = F.when(n > 0, (n - v.discount) / max(v.total, 1)).otherwise(float(v.plain(np.zeros(1))[0]))
+    p = (1 - share) * F.col("seen") / F.greatest(before, F.lit(1)) + share * plain
+    return rows.groupBy("doc_id").agg(F.sum(F.col("times") * F.log10(p)).alias("score"))
+
+
 def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) with a model of those outside the held-out fold.
 
@@ -334,6 +394,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, folds: int = 10, held_out:
     answers = packets.groupBy("shard").applyInArrow(_answer(vocabulary), _ddl(ANSWER))
     sums = answers.groupBy("block").applyInArrow(
         _add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    total = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums.columns[1:]])
+    rest = _rare_scores(texts, counts, vocabulary, folds, held_out).select(
+        "doc_id", *[F.lit(0).cast(sums.schema[c].dataType).alias(c) for c in sums.columns[1:-1]], "score")
+    total = sums.unionByName(rest).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums.columns[1:]])
     return total.select("doc_id", (fold(F.col("doc_id"), folds) == held_out).alias("held_out"), "n_tokens", "n_known",
                         F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

@@ -96,6 +96,20 @@ def test_scores_equal_a_plain_model(spark):
         assert got[i] == pytest.approx(want, abs=0.0005 * (len(texts[i].split()) + 1)), texts[i][:50]
 
 
+@pytest.mark.parametrize("frequent", [1, 4])
+def test_words_outside_the_vocabulary_are_contexts_of_their_own(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ngram_model, "CONTEXTS", frequent)
+    monkeypatch.setattr(ngram_model, "SHARD_TOKENS", 1000)
+    rng = random.Random(8)
+    phrases = ["the cat sat", "a mat and", "then left it there", "new york city", "los angeles"]
+    texts = [" ".join(rng.choices(phrases, k=rng.randrange(12))) for _ in range(300)] + ["unseen words unseen words", ""]
+    held_out = {i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 10 == 0}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ngram_model.score_texts(spark, docs).collect()}
+    for i, want in enumerate(plain_scores(texts, held_out)):
+        assert got[i] == pytest.approx(want, abs=0.0008 * (len(texts[i].split()) + 1)), texts[i][:50]
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a")], "doc_id long, text string")
     assert sorted(r.n_tokens for r in ngram_model.score_texts(spark, docs).collect()) == [2, 6]
