@@ -1,8 +1,7 @@
 """From delivered files to the typed, deduplicated flight table.
 
 ``typed_flights`` turns well-formed, dated raw rows into the 40 stored columns;
-``dedup_flights`` removes exact copies (a hash aggregate over all columns with
-map-side combining, so repeated rows collapse before the shuffle).
+``dedup_flights`` removes exact copies; only rows whose hash occurs twice are shuffled.
 ``refresh_months`` replaces whole year-months of a stored table with newly
 cleaned rows through dynamic partition overwrite.
 """
@@ -21,6 +20,8 @@ from flightdeck.sources.tables import read_flights, write_flights_partitioned
 from pyspark.sql import types as T
 
 _TYPES = dict(FLIGHT_COLUMNS)
+# Hashes of repeated rows are broadcast up to this many.
+MAX_REPEATED = 3_000_000
 
 
 def typed_columns(raw_rows: DataFrame) -> DataFrame:
@@ -53,19 +54,40 @@ def typed_flights(raw_rows: DataFrame) -> DataFrame:
         F.col("fl_date").isNotNull())
 
 
+def counted_flights(flights: DataFrame) -> DataFrame:
+    """Every distinct row over all 40 columns (NULLs equal, strings exact), with ``copies``, how often it occurs.
+
+    A row whose hash occurs once has no copy and stays where it is.  Only the hashes
+    and the rows of repeated ones are shuffled; if very many repeat, all rows are.
+    """
+    hashed = flights.select(*FLIGHT_NAMES, F.xxhash64(*FLIGHT_NAMES).alias("_hash"))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"),
+                           flights.sparkSession, "repeated-hashes")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*FLIGHT_NAMES).agg(F.count("*").alias("copies"))
+
+    if repeated.count() > MAX_REPEATED:
+        return grouped(flights)
+    single = hashed.join(F.broadcast(repeated), "_hash", "left_anti")
+    return single.select(*FLIGHT_NAMES, F.lit(1).cast("long").alias("copies")).unionByName(
+        grouped(hashed.join(F.broadcast(repeated), "_hash", "left_semi")))
+
+
 def dedup_flights(flights: DataFrame) -> DataFrame:
     """One row per distinct row over all 40 columns (NULLs equal, strings exact)."""
-    return flights.dropDuplicates(FLIGHT_NAMES).select(*FLIGHT_NAMES)
+    return counted_flights(flights).select(*FLIGHT_NAMES)
 
 
 def distinct_by_date(flights: DataFrame) -> DataFrame:
-    """:func:`dedup_flights` with the result laid out in date ranges.
+    """The rows of :func:`dedup_flights`, laid out in date ranges.
 
     Copies of a row share its date, carrier, flight number and origin, so ranges of
     these hold them together, and the shuffle that brings copies together also
     gives the tables' file layout.
     """
-    return dedup_flights(flights.repartitionByRange("fl_date", "op_carrier", "op_carrier_fl_num", "origin"))
+    placed = flights.repartitionByRange("fl_date", "op_carrier", "op_carrier_fl_num", "origin")
+    return placed.dropDuplicates(FLIGHT_NAMES).select(*FLIGHT_NAMES)
 
 
 def cleaning_row_counts(raw: RawFiles) -> DataFrame:
