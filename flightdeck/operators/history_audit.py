@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions.values import calendar_parts
+from flightdeck.operators.cleaning import counted_flights
 from flightdeck.schema import FLIGHT_NAMES
 
 
@@ -34,7 +35,7 @@ def _rules() -> dict[str, Column]:
 
 def audited(flights: DataFrame) -> DataFrame:
     """Every distinct row with ``copies``, how often it is stored, and ``broken``: per rule, how many of these break it."""
-    distinct = flights.groupBy(*FLIGHT_NAMES).agg(F.count("*").alias("copies"))
+    distinct = counted_flights(flights)
     copies = F.col("copies")
     found = [F.struct(F.lit(rule).alias("rule"), F.when(broken, copies).otherwise(0).alias("rows"))
              for rule, broken in _rules().items()]
