@@ -18,9 +18,9 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     first flight came from.  ``flights`` holds one row per flight; those without
     carrier, airports or well-formed scheduled times take no part.
 
-    Departures are matched by carrier, airport and a stretch of time as long as the
-    longest connection, so a group never holds more than a few hours of one
-    airport's traffic, however long the history is.
+    Departures are matched by carrier, airport and day, so a group never holds more
+    than a day of one airport's traffic, however long the history is.  Few arrivals
+    have connections on two days, so few are shuffled twice.
     """
     departs = day_number(F.col("fl_date")) * 1440 + clock_minutes(F.col("crs_dep_time"))
     takes = (clock_minutes(F.col("crs_arr_time")) - clock_minutes(F.col("crs_dep_time")) + 1440) % 1440
@@ -28,24 +28,22 @@ def missed_connections(flights: DataFrame) -> DataFrame:
                            departs.alias("departs"), (departs + takes).alias("arrives")).dropna(
                                subset=["op_carrier", "origin", "dest", "arrives"])
 
-    def stretch(minute):
-        return F.floor(minute / (LONGEST + 1))
+    def day(minute):
+        return F.floor(minute / 1440).cast("int")
 
     first = timed.select(
         "op_carrier", F.col("dest").alias("airport"), F.col("origin").alias("came_from"), "arrives",
         (F.col("arrives") + F.col("arr_delay")).alias("arrived"),
-        F.coalesce((F.col("cancelled") == 1), F.lit(False)).alias("first_off"),
-        F.coalesce((F.col("diverted") == 1), F.lit(False)).alias("diverted"),
-        F.explode(F.array_distinct(F.array(stretch(F.col("arrives") + SHORTEST), stretch(F.col("arrives") + LONGEST))))
-        .alias("stretch"))
+        (F.coalesce(F.col("cancelled") == 1, F.lit(False)) | F.coalesce(F.col("diverted") == 1, F.lit(False))).alias("first_off"),
+        F.explode(F.array_distinct(F.array(day(F.col("arrives") + SHORTEST), day(F.col("arrives") + LONGEST)))).alias("day"))
     second = timed.select(
         "op_carrier", F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), "departs",
         (F.col("departs") + F.col("dep_delay")).alias("departed"),
-        F.coalesce((F.col("cancelled") == 1), F.lit(False)).alias("second_off"), stretch(F.col("departs")).alias("stretch"))
+        F.coalesce((F.col("cancelled") == 1), F.lit(False)).alias("second_off"), day(F.col("departs")).alias("day"))
     wait = F.col("departs") - F.col("arrives")
-    pairs = first.join(second, ["op_carrier", "airport", "stretch"]).where(
+    pairs = first.join(second, ["op_carrier", "airport", "day"]).where(
         wait.between(SHORTEST, LONGEST) & (F.col("goes_to") != F.col("came_from")))
-    off = F.col("first_off") | F.col("diverted") | F.col("second_off")
+    off = F.col("first_off") | F.col("second_off")
     late = F.col("arrived") > F.col("departed")  # NULL when either is unknown
     return pairs.groupBy("op_carrier", "airport").agg(
         F.count("*").alias("planned"), F.count_if(off).alias("cancelled"),
