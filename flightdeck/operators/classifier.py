@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,8 @@ from flightdeck.session import materialize, new_run_folder, path_exists
 # Hyperparameters of both classifiers.
 MAX_ITER = 10
 REG_PARAM = 0.1
+# The solver keeps each task's rows as dense vectors, so a task gets about this many.
+ROWS_PER_TASK = 250_000
 PREDICTION_COL = "_prediction"
 RAW_COL = "_raw"
 
@@ -42,7 +44,11 @@ def fit_classifier(train: DataFrame, label: str, path: str | None = None) -> Pip
     ship the session to executors.
     """
     labelled = train.where(F.col(label).isNotNull())
-    fitted = Pipeline(stages=FT.feature_stages() + [linear_svc(label)]).fit(labelled)
+    features = FT.fit_features(labelled)
+    tasks = labelled.count() // ROWS_PER_TASK + 1
+    spread = labelled if tasks == 1 else labelled.select(*FT.REQUIRED_NUMBERS, FT.CARRIER, label).repartition(
+        max(tasks, train.sparkSession.sparkContext.defaultParallelism))
+    fitted = PipelineModel([*features.stages, linear_svc(label).fit(features.transform(spread))])
     path = path or new_run_folder(train.sparkSession, f"model-{label}")
     save_model(fitted, path)
     return fitted.copy()
