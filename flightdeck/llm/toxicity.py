@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.words import fold
+from flightdeck.llm.words import fold, stored
+from flightdeck.operators.joins import join_checked
 
 # Letters that a symbol may stand for.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -42,6 +43,8 @@ SKIPPED = -4.0
 WORDS = re.compile(f"{LETTER}+")
 STEM = 5
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
+# Labels are broadcast up to this many.
+MAX_MARKED = 2_000_000
 
 
 def character_model(counts: np.ndarray) -> np.ndarray:
@@ -172,13 +175,17 @@ class Model:
             if entries := tuple(w for w in found if w in self.lexicon):
                 self.typical[word] = entries
 
-    def evidence(self, text: str) -> list[float]:
-        """Weight of the typical words found, in total and per word, and a constant."""
+    def evidence(self, text: str, fewer: dict[str, float] | None = None) -> list[float]:
+        """Weight of the typical words found, in total and per word, and a constant.
+
+        For a text that the lexicon was learned from, ``fewer`` has the weights without one such text.
+        """
         words = join_letters(text.lower().split())
         different = set(words)
         self._learn(different - self.seen)
         found = {entry for word in different & self.typical.keys() for entry in self.typical[word]}
-        total = math.fsum(self.lexicon[w] for w in found)
+        own = features(set(WORDS.findall(text.lower()))) if fewer and found else ()
+        total = math.fsum(fewer[w] if w in own else self.lexicon[w] for w in found)
         return [math.log1p(total), math.log1p(50 * total / (len(words) + 20)), 1.0]
 
     def score(self, text: str | None) -> float:
@@ -186,80 +193,105 @@ class Model:
         return float(1 / (1 + math.exp(-max(-50.0, min(50.0, float(self.factors @ self.evidence(text or "")))))))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method with a small penalty."""
-    w = np.zeros(x.shape[1])
+def _logistic(rows: DataFrame) -> np.ndarray:
+    """Logistic regression by Newton's method with a small penalty; ``rows`` hold ``a``, ``b``, ``toxic`` and their number ``n``."""
+    x, w = [F.col("a"), F.col("b"), F.lit(1.0)], np.zeros(3)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        slope = x.T @ (y - p) - 0.1 * w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
+        z = sum(c * float(v) for c, v in zip(x, w))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-50.0), F.least(F.lit(50.0), z))))
+        off, bend = F.col("n") * (F.col("toxic") - p), F.col("n") * p * (1 - p)
+        sums = np.array(rows.agg(*[F.sum(off * c) for c in x], *[F.sum(bend * c * d) for c in x for d in x]).first(), float)
+        step = np.linalg.solve(sums[3:].reshape(3, 3) + 0.1 * np.eye(3), sums[:3] - 0.1 * w)
         w += np.clip(step, -3, 3)
         if np.abs(step).max() < 1e-8:
             break
     return w
 
 
-def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000) -> Model:
-    """Learn from at most about ``sample_docs`` labelled documents, chosen by a hash of their id.
+def _letters(words: DataFrame) -> np.ndarray:
+    """:func:`count_characters` of all rows (``word``, ``n``)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(27 ** 3)
+        for batch in batches:
+            total += count_characters(dict(zip(*(c.to_pylist() for c in batch.columns)))).ravel()
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+    counts = np.zeros(27 ** 3)
+    for row in words.mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        counts[row["at"]] = row["n"]
+    return counts.reshape(27, 27, 27)
+
 
-    Half of them give the character model and the typical words; the other half
-    weighs the evidence.  Only words clearly more frequent in toxic documents
-    reach the driver, and two numbers per document of the second half.  The model is
-    sent to every task, so it keeps at most 5,000 typical words, the strongest ones,
-    and learns its characters from the 20,000 most frequent words of the sample.
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from all labelled documents.
+
+    They give the character model and the typical words, and weigh the evidence;
+    a document's own words then count without it.  Only words clearly more frequent in
+    toxic documents reach the driver.  The model is sent to every task, so it keeps
+    at most 5,000 typical words, the strongest ones.
     """
-    marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long")).agg(
-        F.max("toxic").alias("toxic"))
-    part = min(1.0, sample_docs / max(marked.count(), 1))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    chosen = marked.where(draw < int(part * (1 << 20))).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
-    # Bounded by sample_docs, so it can be sent to every executor.
-    sample = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").join(
-        F.broadcast(chosen), "doc_id").select("text", "toxic", "half")
+    marked = stored(labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy(
+        F.col("doc_id").cast("long").alias("doc_id")).agg((F.max("toxic") > 0).cast("int").alias("toxic")), spark, "marked")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
+    rows = join_checked(texts, marked, "doc_id", "inner", MAX_MARKED).select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def total() -> pa.RecordBatch:
+            names = list(seen[0] | seen[1])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), *[pa.array([seen[k][w] for w in names], pa.int64()) for k in (1, 0)]],
+                ["word", "toxic", "clean"])
+
         seen = (Counter(), Counter())
+        sizes = [0, 0]
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                seen[int(toxic > 0)].update(features(set(WORDS.findall(text.as_py().lower()))))
-        names = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([seen[1][w] for w in names], pa.int64()),
-                                          pa.array([seen[0][w] for w in names], pa.int64())], ["word", "toxic", "clean"])
-
-    first = sample.where("half = 0")
-    sizes = first.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
-    counts = first.select("text", F.col("toxic").cast("int")).mapInArrow(
-        count, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"),
-                                                                          F.sum("clean").alias("clean"))
-    rate = (F.col("toxic") + 0.1) / (F.col("clean") + 0.5) * ((sizes[1] + 1) / (sizes[0] + 1))
-    typical = counts.where("toxic >= 3").withColumn("weight", F.log(rate)).where("weight > 1.6").orderBy(
+                seen[toxic].update(features(set(WORDS.findall(text.as_py().lower()))))
+                sizes[toxic] += 1
+                if len(seen[0]) + len(seen[1]) > 500_000:
+                    yield total()
+                    seen[0].clear()
+                    seen[1].clear()
+        seen[0][""], seen[1][""] = sizes  # the empty word stands for the documents
+        yield total()
+
+    counts = stored(rows.mapInArrow(count, "word string, toxic long, clean long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), spark, "toxic-words")
+    sizes = counts.where("word = ''").select("toxic", "clean").first() or (0, 0)
+    ratio = (sizes[1] + 1) / (sizes[0] + 1)
+    rate = (F.col("toxic") + 0.1) / (F.col("clean") + 0.5) * ratio
+    typical = counts.where("toxic >= 3 AND word <> ''").withColumn("weight", F.log(rate)).where("weight > 1.6").orderBy(
         F.desc(F.col("toxic") * F.col("weight")), "word").limit(5000).collect()
-    frequent = counts.where("word NOT LIKE '%-'").orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(20_000)
-    words = Counter({r.word: r.toxic + r.clean for r in frequent.collect()})
+    words = counts.where("word <> '' AND word NOT LIKE '%-'").select("word", (F.col("toxic") + F.col("clean")).alias("n"))
     # Words that matter for the score weigh as much as all others, or decoding would miss them.
     special = Counter({r.word: r.toxic for r in typical if not r.word.endswith("-")})
-    share = sum(words.values()) / max(sum(special.values()), 1)
-    letters = count_characters(words) + share * count_characters(special)
+    share = (words.agg(F.sum("n")).first()[0] or 0) / max(sum(special.values()), 1)
+    letters = _letters(words) + share * count_characters(special)
     model = Model(Restorer(character_model(letters)), {r.word: r.weight for r in typical}, np.zeros(3))
 
+    def without(toxic: int) -> dict[str, float]:
+        """Weights of the typical words with one document of this label less; 0 for those no longer typical."""
+        left = {r.word: (r.toxic - toxic, max(r.clean - (1 - toxic), 0)) for r in typical}
+        weights = {w: math.log((t + 0.1) / (c + 0.5) * ratio) for w, (t, c) in left.items()}
+        return {w: x if left[w][0] >= 3 and x > 1.6 else 0.0 for w, x in weights.items()}
+
+    fewer = without(0), without(1)
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.evidence(t.as_py()) for t in batch.column(0)]
+            found = [model.evidence(t.as_py(), fewer[k]) for t, k in zip(batch.column(0), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.float64()),
                                               pa.array([f[1] for f in found], pa.float64()), batch.column(1)], ["a", "b", "toxic"])
 
-    rows = sample.where("half = 1").select("text", F.col("toxic").cast("int")).mapInArrow(
-        weigh, "a double, b double, toxic int").collect()
-    if rows:
-        x = np.array(sorted((r.a, r.b, 1.0, r.toxic > 0) for r in rows), float)
-        model.factors = _logistic(x[:, :3], x[:, 3])
-    else:
-        model.factors = np.array([0.0, 0.0, -50.0])
+    evidence = stored(rows.mapInArrow(weigh, "a double, b double, toxic int").groupBy("a", "b", "toxic").agg(
+        F.count("*").alias("n")), spark, "toxic-evidence")
+    model.factors = _logistic(evidence) if sum(sizes) else np.array([0.0, 0.0, -50.0])
     return model
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1,
-             least: float = 0.7, sample_docs: int = 20_000) -> DataFrame:
+             least: float = 0.7) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) for toxicity.
 
     It learns from ``labels`` (``doc_id``, ``toxic``) outside the held-out fold
@@ -269,7 +301,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, folds: int
     nothing is labelled, all scores are near 0.  Repeated rows stay; other columns
     are ignored.
     """
-    model = fit(spark, docs, labels.where(fold(F.col("doc_id"), folds) != held_out), sample_docs)
+    model = fit(spark, docs, labels.where(fold(F.col("doc_id"), folds) != held_out))
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

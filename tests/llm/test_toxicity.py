@@ -62,6 +62,14 @@ def test_held_out_documents(spark):
     assert [got[i].predicted for i in (2000, 2001, 2002)] == [0, 0, 0]
 
 
+def test_every_labelled_document_counts(spark):
+    # Each made-up insult is in three documents only, so leaving out any of them would lose it.
+    insults = [f"{a}{b}wit" for a in "bdfghklmnp" for b in ("im", "alf", "ut")]
+    rows = [(i, f"you {insults[i // 3]} there", 1) for i in range(90)] + [(i, "a quiet town by the sea", 0) for i in range(90, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert set(insults) <= toxicity.fit(spark, docs, docs).lexicon.keys()
+
+
 def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "text"), (1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
